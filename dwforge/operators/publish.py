@@ -3,8 +3,9 @@
 Every run writes its tables into a fresh folder; nothing is overwritten in place, so a failed or
 stopped run never damages what readers see. A run becomes visible when its manifest is written:
 a small JSON dataset (one row per table: name, path, generation) committed by Spark's file commit
-protocol, so it is either complete or absent. Readers take, per group of tables published
-together (a source), the manifest with the highest generation. Unpublished folders of stopped
+protocol, so it is either complete or absent. The generation is the run id, which starts with the
+run's start time in milliseconds, so later runs sort later. Readers take, per group of tables
+published together (a source), the manifest with the highest generation. Unpublished folders of stopped
 runs are never read.
 """
 
@@ -15,13 +16,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 MANIFEST_SCHEMA = StructType([
     StructField("GROUP_NAME", StringType(), False),
     StructField("TABLE_NAME", StringType(), False),
     StructField("PATH", StringType(), False),
-    StructField("GENERATION", LongType(), False),
+    StructField("GENERATION", StringType(), False),
     StructField("RUN_ID", StringType(), False),
 ])
 
@@ -68,15 +69,12 @@ class VersionedStore:
 
     def publish(self, group: str, tables: dict[str, str], run_id: str) -> None:
         """Make the tables of one group visible together by committing one manifest."""
-        m = self.manifests()
-        last = None
-        if m is not None:
-            last = m.where(F.col("GROUP_NAME") == group).agg(F.max("GENERATION")).first()[0]
-        generation = (last or 0) + 1
-        rows = [(group, t, p, generation, run_id) for t, p in sorted(tables.items())]
+        rows = [(group, t, p, run_id, run_id) for t, p in sorted(tables.items())]
         df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-        df.write.mode("errorifexists").json(f"{self.root}/_manifests/{group}/{generation:09d}-{run_id}")
+        df.write.mode("errorifexists").json(f"{self.root}/_manifests/{group}/{run_id}")
 
-    def read(self, table: str) -> DataFrame | None:
-        path = self.current().get(table)
+    def read(self, table: str, current: dict[str, str] | None = None) -> DataFrame | None:
+        """The latest published version of ``table``; pass ``current()`` to read several tables
+        from one listing."""
+        path = (current if current is not None else self.current()).get(table)
         return None if path is None else self.spark.read.parquet(path)

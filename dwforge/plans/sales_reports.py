@@ -191,3 +191,18 @@ FROM dated_lines l LEFT JOIN product_lines pl ON l.PRODUCT_NUMBER = pl.PRODUCT_N
 LEFT JOIN site_territory st ON l.RETAILER_SITE_CODE = st.SITE_CODE
 GROUP BY 1, 2, 3
 """
+
+
+def product_launch_to_first_sale(spark: SparkSession, src: str) -> DataFrame:
+    """Per product: parsed introduction date, first order date, days between, and lines ordered
+    before the introduction. Lines are reduced to (product, order date) counts first."""
+    from dwforge.functions.dates import parse_text_date
+    per_day = dated_lines(spark, src).groupBy("PRODUCT_NUMBER", "ORDER_DATE").agg(F.count(F.lit(1)).alias("_n"))
+    p = read_table(spark, src, "product").select("PRODUCT_NUMBER", parse_text_date("INTRODUCTION_DATE").alias("INTRODUCTION_DATE"))
+    j = p.join(per_day, "PRODUCT_NUMBER", "left")
+    g = j.groupBy("PRODUCT_NUMBER", "INTRODUCTION_DATE").agg(
+        F.min("ORDER_DATE").alias("FIRST_ORDER_DATE"),
+        F.coalesce(F.sum(F.when(F.col("ORDER_DATE") < F.col("INTRODUCTION_DATE"), F.col("_n"))), F.lit(0)).cast("long").alias(
+            "LINES_BEFORE_INTRO"))
+    return g.select("PRODUCT_NUMBER", "INTRODUCTION_DATE", "FIRST_ORDER_DATE",
+                    F.datediff("FIRST_ORDER_DATE", "INTRODUCTION_DATE").cast("int").alias("DAYS_TO_FIRST"), "LINES_BEFORE_INTRO")
