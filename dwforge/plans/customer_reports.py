@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwforge.functions.text import name_key
 from dwforge.operators.lookup import lookup_as_of
 from dwforge.operators.ordered import running
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import dated_orders, site_attribute
 from dwforge.plans.dimensions import site_versions
 from dwforge.sources.tables import read_table
@@ -79,3 +80,44 @@ def orders_at_inactive_sites(spark: SparkSession, src: str) -> DataFrame:
     j = lookup_as_of(o, "RETAILER_SITE_CODE", "ORDER_DATE", v, "SITE_CODE", "VERSION_FOUND",
                      extra=["ACTIVE_INDICATOR", "VALID_FROM"])
     return j.where(F.col("ACTIVE_INDICATOR") == "0").select("ORDER_NUMBER", "RETAILER_SITE_CODE", "ORDER_DATE", "VALID_FROM")
+
+
+_RETAILER_ORDERS = f"""{_sql.DATED_ORDERS}, {_sql.SITE_RETAILER}, ro AS (
+  SELECT o.ORDER_NUMBER, sr.RETAILER_CODE, o.ORDER_YEAR, o.ORDER_MONTH, o.ODATE
+  FROM dated_orders_ok o JOIN site_retailer sr ON o.RETAILER_SITE_CODE = sr.SITE_CODE WHERE sr.RETAILER_CODE IS NOT NULL
+)"""
+
+RETAILER_FIRST_ORDER_COHORTS_SQL = f"""
+WITH {_RETAILER_ORDERS}, a AS (SELECT DISTINCT RETAILER_CODE, ORDER_YEAR * 12 + ORDER_MONTH - 1 AS M FROM ro),
+c AS (SELECT RETAILER_CODE, MIN(M) AS C FROM a GROUP BY 1)
+SELECT CAST(c.C // 12 AS INTEGER) AS COHORT_YEAR, CAST(c.C % 12 + 1 AS INTEGER) AS COHORT_MONTH, CAST(a.M - c.C AS INTEGER) AS MONTHS_SINCE,
+       COUNT(*) AS RETAILERS
+FROM a JOIN c ON a.RETAILER_CODE = c.RETAILER_CODE GROUP BY 1, 2, 3
+"""
+
+RETAILER_CHURN_BY_YEAR_SQL = f"""
+WITH {_RETAILER_ORDERS}, a AS (SELECT DISTINCT RETAILER_CODE, ORDER_YEAR AS Y FROM ro),
+years AS (SELECT CAST(y AS INTEGER) AS Y FROM (SELECT MIN(Y) AS lo, MAX(Y) AS hi FROM a) b, range(b.lo, b.hi + 1) t(y))
+SELECT y.Y AS YEAR,
+  (SELECT COUNT(*) FROM a WHERE a.Y = y.Y) AS ACTIVE,
+  (SELECT COUNT(*) FROM a WHERE a.Y = y.Y AND EXISTS (SELECT 1 FROM a p WHERE p.RETAILER_CODE = a.RETAILER_CODE AND p.Y = y.Y - 1)) AS RETAINED,
+  (SELECT COUNT(*) FROM a WHERE a.Y = y.Y AND NOT EXISTS (SELECT 1 FROM a p WHERE p.RETAILER_CODE = a.RETAILER_CODE AND p.Y < y.Y)) AS NEW,
+  (SELECT COUNT(*) FROM a WHERE a.Y = y.Y - 1 AND NOT EXISTS (SELECT 1 FROM a n WHERE n.RETAILER_CODE = a.RETAILER_CODE AND n.Y = y.Y)) AS LOST
+FROM years y
+"""
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH {_sql.DATED_ORDERS}, m AS (
+  SELECT ORDER_NUMBER, ODATE, MAX(ODATE) OVER (ORDER BY ORDER_NUMBER ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS MX
+  FROM dated_orders_ok
+)
+SELECT ORDER_NUMBER, ODATE AS ORDER_DATE, MX AS MAX_EARLIER_DATE, CAST(MX - ODATE AS INTEGER) AS DAYS_LATE FROM m WHERE MX - ODATE > 30
+"""
+
+ORDERS_AT_INACTIVE_SITES_SQL = f"""
+WITH {_sql.DATED_ORDERS}, {_sql.SITE_VERSIONS}
+SELECT o.ORDER_NUMBER, o.RETAILER_SITE_CODE, o.ODATE AS ORDER_DATE, v.VALID_FROM
+FROM dated_orders_ok o JOIN site_versions v ON v.SITE_CODE = o.RETAILER_SITE_CODE AND v.VALID_FROM <= o.ODATE
+  AND (v.VALID_TILL IS NULL OR o.ODATE < v.VALID_TILL)
+WHERE v.ACTIVE_INDICATOR = '0'
+"""

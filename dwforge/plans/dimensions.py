@@ -18,6 +18,7 @@ from dwforge.functions.cells import strict_long
 from dwforge.functions.dates import parse_text_date, trim_ws
 from dwforge.operators.merge import merge_twins
 from dwforge.operators.scd2 import OPEN_FROM, apply_extract, build_versions, number_versions
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import countries
 from dwforge.sources.tables import SNAPSHOT, latest_extract, read_table
 
@@ -308,3 +309,115 @@ def site_change_log(spark: SparkSession, src: str) -> DataFrame:
     e = j.select("RETAILER_SITE_CODE", SNAPSHOT, F.explode(changes).alias("_c"))
     return e.where(~F.col("_c.OLD_VALUE").eqNullSafe(F.col("_c.NEW_VALUE"))).select(
         "RETAILER_SITE_CODE", SNAPSHOT, "_c.COLUMN_NAME", "_c.OLD_VALUE", "_c.NEW_VALUE")
+
+
+def _latest_sql(table: str) -> str:
+    return f"(SELECT DISTINCT * FROM {table} WHERE SNAPSHOT_DATE = (SELECT MAX(SNAPSHOT_DATE) FROM {table}))"
+
+
+MERGE_SITE_TWINS_SQL = f"""
+WITH a AS (SELECT * FROM {_latest_sql('retailer_site')}), b AS (SELECT * FROM {_latest_sql('customer_store')})
+SELECT COALESCE(a.RETAILER_SITE_CODE, b.CUSTOMER_SITE_CODE) AS SITE_CODE,
+  COALESCE({_sql.trimmed('a.ADDRESS1')}, {_sql.trimmed('b.STREET')}) AS ADDRESS1,
+  COALESCE({_sql.trimmed('a.ADDRESS2')}, {_sql.trimmed('b.ADDITION')}) AS ADDRESS2,
+  COALESCE({_sql.trimmed('a.CITY')}, {_sql.trimmed('b.CITY')}) AS CITY,
+  COALESCE({_sql.trimmed('a.REGION')}, {_sql.trimmed('b.STATE')}) AS REGION,
+  COALESCE({_sql.trimmed('a.POSTAL_ZONE')}, {_sql.trimmed('b.ZIPCODE')}) AS POSTAL_ZONE,
+  COALESCE(a.COUNTRY_CODE, b.COUNTRY_CODE) AS COUNTRY_CODE,
+  COALESCE(CASE WHEN a.ACTIVE_INDICATOR = 1 THEN '1' WHEN a.ACTIVE_INDICATOR = 0 THEN '0' END,
+           CASE WHEN b.ACTIVE_INDICATOR = 1 THEN '1' WHEN b.ACTIVE_INDICATOR = 0 THEN '0' END) AS ACTIVE_INDICATOR,
+  COALESCE(a.RETAILER_CODE, b.CUSTOMER_CODE) AS RETAILER_CODE, a.RETAILER_SITE_CODE AS PK_RETAILER_SITE, b.CUSTOMER_SITE_CODE AS PK_CUSTOMER_STORE
+FROM a FULL OUTER JOIN b ON a.RETAILER_SITE_CODE = b.CUSTOMER_SITE_CODE
+"""
+
+MERGE_EMPLOYEE_TWINS_SQL = f"""
+WITH a AS (SELECT * FROM {_latest_sql('sales_staff')}), b AS (SELECT * FROM {_latest_sql('sales_representative')})
+SELECT COALESCE(a.SALES_STAFF_CODE, b.SALES_REPRESENTATIVE_CODE) AS EMPLOYEE_CODE,
+  {", ".join(f"COALESCE(a.{c}, b.{c}) AS {c}" for c in EMPLOYEE_TEXT)},
+  COALESCE(a.SALES_BRANCH_CODE, b.SALES_OFFICE_CODE) AS SALES_BRANCH_CODE, b.SALES_OFFICE_CODE, b.MANAGER_CODE,
+  a.SALES_STAFF_CODE AS PK_SALES_STAFF, b.SALES_REPRESENTATIVE_CODE AS PK_SALES_REPRESENTATIVE
+FROM a FULL OUTER JOIN b ON a.SALES_STAFF_CODE = b.SALES_REPRESENTATIVE_CODE
+"""
+
+CONFORM_COUNTRY_SQL = """
+SELECT CAST(n.n_nationkey AS BIGINT) AS COUNTRY_CODE, n.n_name AS COUNTRY, CAST(n.n_regionkey AS BIGINT) AS SALES_TERRITORY_CODE,
+       r.r_name AS TERRITORY_NAME_EN
+FROM nation n LEFT JOIN region r ON n.n_regionkey = r.r_regionkey
+"""
+
+SCD2_SITE_HISTORY_SQL = f"""
+WITH {_sql.SITE_VERSIONS}
+SELECT SITE_CODE, {", ".join(SITE_TRACKED)}, VALID_FROM, VALID_TILL FROM site_versions
+"""
+
+SITE_SURROGATE_KEYS_SQL = f"""
+WITH {_sql.SITE_VERSIONS}
+SELECT SITE_CODE, VALID_FROM, SK AS CUSTOMER_STORE_SK FROM site_keys
+UNION ALL SELECT NULL, DATE '1900-01-01', -1
+"""
+
+DIM_CUSTOMER_SITE_SQL = f"""
+WITH {_sql.SITE_VERSIONS}
+SELECT k.SK AS CUSTOMER_STORE_SK, k.ADDRESS1, k.ADDRESS2, k.CITY, k.REGION, k.POSTAL_ZONE, n.n_name AS COUNTRY,
+       r.r_name AS TERRITORY_NAME_EN, k.ACTIVE_INDICATOR, k.PK_RETAILER_SITE, k.PK_CUSTOMER_STORE, k.VALID_FROM, k.VALID_TILL
+FROM site_keys k LEFT JOIN nation n ON k.COUNTRY_CODE = n.n_nationkey LEFT JOIN region r ON n.n_regionkey = r.r_regionkey
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, DATE '1900-01-01', NULL
+"""
+
+DIM_SALES_REPRESENTATIVE_SQL = f"""
+WITH {_sql.REP_VERSIONS}
+SELECT SK AS SALES_REPRESENTATIVE_SK, EMPLOYEE_CODE, {", ".join(c for c in EMPLOYEE_TEXT)}, SALES_OFFICE_CODE, MANAGER_CODE,
+       SALES_OFFICE_CODE AS PK_SALES_OFFICE, PK_SALES_BRANCH, VALID_FROM, VALID_TILL
+FROM rep_keys
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, DATE '1900-01-01', NULL
+"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT p.PRODUCT_NUMBER, {_sql.text_date('p.INTRODUCTION_DATE')} AS INTRODUCTION_DATE, p.PRODUCT_NAME, t.PRODUCT_TYPE_EN,
+       t.PRODUCT_LINE_CODE, p.PRODUCT_IMAGE, p.LANGUAGE, p.DESCRIPTION
+FROM product p LEFT JOIN product_type t ON p.PRODUCT_TYPE_CODE = t.PRODUCT_TYPE_CODE
+"""
+
+_YEARS_SQL = f"""years AS (
+  SELECT Y FROM (
+    SELECT year({_sql.text_date('ORDER_DATE')}) AS Y FROM order_header
+    UNION ALL SELECT year({_sql.text_date('RETURN_DATE')}) FROM returned_item
+    UNION ALL SELECT {_sql.strict_long('SALES_YEAR')} FROM sales_target
+    UNION ALL SELECT {_sql.strict_long('INVENTORY_YEAR')} FROM inventory_levels
+    UNION ALL SELECT {_sql.strict_long('YEAR')} FROM product_forecast) WHERE Y BETWEEN 1 AND 9999
+), cal AS (
+  SELECT CAST(d AS DATE) AS FULL_DATE FROM (SELECT MIN(Y) AS lo, MAX(Y) AS hi FROM years) b,
+    generate_series(make_date(CAST(b.lo AS INTEGER), 1, 1), make_date(CAST(b.hi AS INTEGER), 12, 31), INTERVAL 1 DAY) AS g(d)
+)"""
+
+DIM_DATE_SQL = f"""
+WITH {_YEARS_SQL}
+SELECT FULL_DATE, CAST(day(FULL_DATE) AS INTEGER) AS DAY, CAST(month(FULL_DATE) AS INTEGER) AS MONTH,
+       CAST(year(FULL_DATE) AS INTEGER) AS YEAR, CAST(quarter(FULL_DATE) AS INTEGER) AS QUARTER
+FROM cal
+"""
+
+DIM_MONTH_YEAR_SQL = f"""
+WITH {_YEARS_SQL}
+SELECT DISTINCT 'month_year' AS TABLE_NAME, CAST(year(FULL_DATE) AS INTEGER) AS YEAR, CAST(month(FULL_DATE) AS INTEGER) AS MONTH,
+       CAST(quarter(FULL_DATE) AS INTEGER) AS QUARTER FROM cal
+UNION ALL SELECT DISTINCT 'year', CAST(year(FULL_DATE) AS INTEGER), NULL, NULL FROM cal
+"""
+
+SITE_CHANGE_LOG_SQL = """
+WITH rs AS (SELECT DISTINCT RETAILER_SITE_CODE, SNAPSHOT_DATE, ADDRESS1, ADDRESS2, CITY, REGION, POSTAL_ZONE,
+                   CAST(COUNTRY_CODE AS VARCHAR) AS COUNTRY_CODE, CAST(ACTIVE_INDICATOR AS VARCHAR) AS ACTIVE_INDICATOR FROM retailer_site),
+d AS (SELECT SNAPSHOT_DATE, lag(SNAPSHOT_DATE) OVER (ORDER BY SNAPSHOT_DATE) AS PREV FROM (SELECT DISTINCT SNAPSHOT_DATE FROM retailer_site)),
+pairs AS (SELECT c.*, p.ADDRESS1 AS o1, p.ADDRESS2 AS o2, p.CITY AS o3, p.REGION AS o4, p.POSTAL_ZONE AS o5, p.COUNTRY_CODE AS o6,
+                 p.ACTIVE_INDICATOR AS o7
+          FROM rs c JOIN d ON c.SNAPSHOT_DATE = d.SNAPSHOT_DATE JOIN rs p ON p.RETAILER_SITE_CODE = c.RETAILER_SITE_CODE AND p.SNAPSHOT_DATE = d.PREV),
+u AS (
+  SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'ADDRESS1' AS COLUMN_NAME, o1 AS OLD_VALUE, ADDRESS1 AS NEW_VALUE FROM pairs
+  UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'ADDRESS2', o2, ADDRESS2 FROM pairs
+  UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'CITY', o3, CITY FROM pairs
+  UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'REGION', o4, REGION FROM pairs
+  UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'POSTAL_ZONE', o5, POSTAL_ZONE FROM pairs
+  UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'COUNTRY_CODE', o6, COUNTRY_CODE FROM pairs
+  UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'ACTIVE_INDICATOR', o7, ACTIVE_INDICATOR FROM pairs)
+SELECT * FROM u WHERE OLD_VALUE IS DISTINCT FROM NEW_VALUE
+"""

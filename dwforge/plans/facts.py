@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dwforge.functions.dates import parse_text_date
 from dwforge.functions.money import MONEY, line_measure_columns
 from dwforge.operators.lookup import UNKNOWN_KEY, lookup_as_of
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import valid_feed
 from dwforge.plans.dimensions import dim_customer_site, dim_sales_representative
 from dwforge.sources.tables import read_table
@@ -161,3 +162,83 @@ def lookup_site_as_of(spark: SparkSession, src: str) -> DataFrame:
                                                       parse_text_date("ORDER_DATE").alias("_d"))
     j = lookup_as_of(h, "RETAILER_SITE_CODE", "_d", site_version_keys(spark, src), "SITE_CODE", "CUSTOMER_STORE_SK")
     return j.select("ORDER_NUMBER", "RETAILER_SITE_CODE", "CUSTOMER_STORE_SK")
+
+
+PARSE_ORDER_DATES_SQL = f"""
+SELECT ORDER_NUMBER, {_sql.text_date('ORDER_DATE')} AS ORDER_DATE, CAST(day({_sql.text_date('ORDER_DATE')}) AS INTEGER) AS ORDER_DAY,
+       CAST(month({_sql.text_date('ORDER_DATE')}) AS INTEGER) AS ORDER_MONTH, CAST(year({_sql.text_date('ORDER_DATE')}) AS INTEGER) AS ORDER_YEAR
+FROM order_header
+"""
+
+_MEASURES = f"""{_sql.cents('d.UNIT_COST')} AS UNIT_COST, {_sql.cents('d.UNIT_PRICE')} AS UNIT_PRICE,
+  {_sql.cents('d.UNIT_SALE_PRICE')} AS UNIT_SALE_PRICE, {_sql.turnover()} AS TURNOVER, {_sql.profit()} AS PROFIT,
+  {_sql.margin()} AS MARGIN, {_sql.discount()} AS DISCOUNT"""
+
+LINE_MEASURES_SQL = f"""
+SELECT d.ORDER_DETAIL_CODE, d.QUANTITY, {_MEASURES} FROM order_details d
+"""
+
+_KEYED_HEADERS = f"""{_sql.SITE_VERSIONS}, {_sql.REP_VERSIONS}, hk AS (
+  SELECT h.ORDER_NUMBER, h.RETAILER_NAME, h.SALES_BRANCH_CODE, h.ORDER_METHOD_CODE, {_sql.text_date('h.ORDER_DATE')} AS OD,
+    COALESCE((SELECT k.SK FROM site_keys k WHERE k.SITE_CODE = h.RETAILER_SITE_CODE AND k.VALID_FROM <= {_sql.text_date('h.ORDER_DATE')}
+              AND (k.VALID_TILL IS NULL OR {_sql.text_date('h.ORDER_DATE')} < k.VALID_TILL)), -1) AS CUSTOMER_STORE_SK,
+    COALESCE((SELECT k.SK FROM rep_keys k WHERE k.EMPLOYEE_CODE = h.SALES_STAFF_CODE AND k.VALID_FROM <= {_sql.text_date('h.ORDER_DATE')}
+              AND (k.VALID_TILL IS NULL OR {_sql.text_date('h.ORDER_DATE')} < k.VALID_TILL)), -1) AS SALES_REPRESENTATIVE_SK
+  FROM order_header h
+)"""
+
+LOOKUP_SITE_AS_OF_SQL = f"""
+WITH {_sql.SITE_VERSIONS}
+SELECT h.ORDER_NUMBER, h.RETAILER_SITE_CODE,
+  COALESCE((SELECT k.SK FROM site_keys k WHERE k.SITE_CODE = h.RETAILER_SITE_CODE AND k.VALID_FROM <= {_sql.text_date('h.ORDER_DATE')}
+            AND (k.VALID_TILL IS NULL OR {_sql.text_date('h.ORDER_DATE')} < k.VALID_TILL)), -1) AS CUSTOMER_STORE_SK
+FROM order_header h
+"""
+
+_ORDER_FACT = f"""order_fact AS (
+  SELECT d.ORDER_DETAIL_CODE AS ORDER_CODE, d.PRODUCT_NUMBER, hk.RETAILER_NAME, COALESCE(hk.CUSTOMER_STORE_SK, -1) AS CUSTOMER_STORE_SK,
+    COALESCE(hk.SALES_REPRESENTATIVE_SK, -1) AS SALES_REPRESENTATIVE_SK, hk.SALES_BRANCH_CODE, hk.OD AS ORDER_DATE,
+    CAST(day(hk.OD) AS INTEGER) AS ORDER_DAY, CAST(month(hk.OD) AS INTEGER) AS ORDER_MONTH, CAST(year(hk.OD) AS INTEGER) AS ORDER_YEAR,
+    COALESCE(hk.ORDER_METHOD_CODE, -1) AS ORDER_METHOD_CODE, {_sql.margin()} AS MARGIN, {_sql.discount()} AS DISCOUNT,
+    {_sql.turnover()} AS TURNOVER, {_sql.profit()} AS PROFIT, d.QUANTITY, {_sql.cents('d.UNIT_COST')} AS UNIT_COST,
+    {_sql.cents('d.UNIT_SALE_PRICE')} AS UNIT_SALE_PRICE, {_sql.cents('d.UNIT_PRICE')} AS UNIT_PRICE
+  FROM order_details d LEFT JOIN hk ON d.ORDER_NUMBER = hk.ORDER_NUMBER
+)"""
+
+FACT_ORDER_DETAILS_SQL = f"""
+WITH {_KEYED_HEADERS}, {_ORDER_FACT}
+SELECT * FROM order_fact
+"""
+
+FACT_RETURNED_ITEM_SQL = f"""
+WITH {_KEYED_HEADERS}, {_ORDER_FACT}
+SELECT r.RETURN_CODE, {_sql.text_date('r.RETURN_DATE')} AS RETURN_DATE, CAST(day({_sql.text_date('r.RETURN_DATE')}) AS INTEGER) AS RETURN_DAY,
+  CAST(month({_sql.text_date('r.RETURN_DATE')}) AS INTEGER) AS RETURN_MONTH, CAST(year({_sql.text_date('r.RETURN_DATE')}) AS INTEGER) AS RETURN_YEAR,
+  COALESCE(r.RETURN_REASON_CODE, -1) AS RETURN_REASON_CODE, r.RETURN_QUANTITY, p.PRODUCT_IMAGE, f.QUANTITY, f.MARGIN, f.DISCOUNT,
+  f.PROFIT, f.TURNOVER, f.UNIT_COST, f.UNIT_SALE_PRICE, f.UNIT_PRICE, COALESCE(f.CUSTOMER_STORE_SK, -1) AS CUSTOMER_STORE_SK,
+  COALESCE(f.ORDER_METHOD_CODE, -1) AS ORDER_METHOD_CODE, COALESCE(f.SALES_REPRESENTATIVE_SK, -1) AS SALES_REPRESENTATIVE_SK,
+  f.PRODUCT_NUMBER
+FROM returned_item r LEFT JOIN order_fact f ON r.ORDER_DETAIL_CODE = f.ORDER_CODE LEFT JOIN product p ON f.PRODUCT_NUMBER = p.PRODUCT_NUMBER
+"""
+
+FACT_PRODUCT_FORECAST_SQL = f"""
+WITH {_sql.valid_feed('product_forecast', 'vf', ['PRODUCT_NUMBER', 'YEAR', 'MONTH', 'EXPECTED_VOLUME'])}
+SELECT PRODUCT_NUMBER, YEAR, MONTH, TRY_CAST(EXPECTED_VOLUME AS DECIMAL(15,2)) AS EXPECTED_VOLUME FROM vf
+"""
+
+FACT_INVENTORY_LEVELS_SQL = f"""
+WITH {_sql.valid_feed('inventory_levels', 'vi', ['INVENTORY_YEAR', 'INVENTORY_MONTH', 'PRODUCT_NUMBER', 'INVENTORY_COUNT'])}
+SELECT * FROM vi
+"""
+
+FACT_SALES_TARGET_SQL = f"""
+WITH {_sql.REP_VERSIONS},
+{_sql.valid_feed('sales_target', 'vt', ['SALES_STAFF_CODE', 'SALES_YEAR', 'SALES_PERIOD', 'PRODUCT_NUMBER', 'SALES_TARGET', 'RETAILER_CODE'], ['RETAILER_NAME'])},
+t AS (SELECT *, CASE WHEN SALES_PERIOD BETWEEN 1 AND 12 AND SALES_YEAR BETWEEN 1 AND 9999
+                     THEN last_day(make_date(CAST(SALES_YEAR AS INTEGER), CAST(SALES_PERIOD AS INTEGER), 1)) END AS E FROM vt)
+SELECT COALESCE((SELECT k.SK FROM rep_keys k WHERE k.EMPLOYEE_CODE = t.SALES_STAFF_CODE AND k.VALID_FROM <= t.E
+                 AND (k.VALID_TILL IS NULL OR t.E < k.VALID_TILL)), -1) AS SALES_REPRESENTATIVE,
+  SALES_YEAR, CAST(SALES_PERIOD AS VARCHAR) AS SALES_PERIOD, RETAILER_NAME, PRODUCT_NUMBER,
+  TRY_CAST(SALES_TARGET AS DECIMAL(15,2)) AS SALES_TARGET, CAST(RETAILER_CODE AS VARCHAR) AS RETAILER_CODE
+FROM t
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwforge.functions.money import TOTAL
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import dated_lines, valid_feed
 
 
@@ -22,7 +23,7 @@ def target_attainment(spark: SparkSession, src: str) -> DataFrame:
         F.sum("TURNOVER").cast(TOTAL).alias("ACTUAL"))
     j = t.join(a, ["SALES_STAFF_CODE", "YEAR", "MONTH"], "full_outer").where(F.col("SALES_STAFF_CODE").isNotNull())
     actual = F.coalesce(F.col("ACTUAL"), F.lit(0).cast(TOTAL))
-    att = F.try_divide(actual, F.when(F.col("TARGET") != 0, F.col("TARGET"))).cast("double")
+    att = F.try_divide(actual.cast("double"), F.when(F.col("TARGET") != 0, F.col("TARGET")).cast("double"))
     return j.select("SALES_STAFF_CODE", "YEAR", "MONTH", "TARGET", actual.alias("ACTUAL"), att.alias("ATTAINMENT"))
 
 
@@ -69,3 +70,51 @@ def stockout_months(spark: SparkSession, src: str) -> DataFrame:
     u = _units_by_product_month(spark, src).where(F.col("_units") > 0)
     return s.join(u, ["PRODUCT_NUMBER", "YEAR", "MONTH"]).select(
         "PRODUCT_NUMBER", "YEAR", "MONTH", "STOCK", F.col("_units").cast("long").alias("UNITS_ORDERED"))
+
+
+_TARGET_INTS = ["SALES_STAFF_CODE", "SALES_YEAR", "SALES_PERIOD", "PRODUCT_NUMBER", "SALES_TARGET", "RETAILER_CODE"]
+_FORECAST_INTS = ["PRODUCT_NUMBER", "YEAR", "MONTH", "EXPECTED_VOLUME"]
+_INVENTORY_INTS = ["INVENTORY_YEAR", "INVENTORY_MONTH", "PRODUCT_NUMBER", "INVENTORY_COUNT"]
+
+TARGET_ATTAINMENT_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.valid_feed('sales_target', 'vt', _TARGET_INTS, ['RETAILER_NAME'])},
+t AS (SELECT SALES_STAFF_CODE, SALES_YEAR AS YEAR, SALES_PERIOD AS MONTH, CAST(SUM(SALES_TARGET) AS BIGINT) AS TARGET FROM vt GROUP BY 1, 2, 3),
+a AS (SELECT SALES_STAFF_CODE, CAST(ORDER_YEAR AS BIGINT) AS YEAR, CAST(ORDER_MONTH AS BIGINT) AS MONTH,
+             CAST(SUM(TURNOVER) AS DECIMAL(25,2)) AS ACTUAL FROM dated_lines WHERE SALES_STAFF_CODE IS NOT NULL GROUP BY 1, 2, 3)
+SELECT COALESCE(t.SALES_STAFF_CODE, a.SALES_STAFF_CODE) AS SALES_STAFF_CODE, COALESCE(t.YEAR, a.YEAR) AS YEAR,
+       COALESCE(t.MONTH, a.MONTH) AS MONTH, t.TARGET, COALESCE(a.ACTUAL, CAST(0 AS DECIMAL(25,2))) AS ACTUAL,
+       CASE WHEN t.TARGET IS NULL OR t.TARGET = 0 THEN NULL ELSE CAST(COALESCE(a.ACTUAL, 0) AS DOUBLE) / t.TARGET END AS ATTAINMENT
+FROM t FULL OUTER JOIN a ON t.SALES_STAFF_CODE = a.SALES_STAFF_CODE AND t.YEAR = a.YEAR AND t.MONTH = a.MONTH
+WHERE COALESCE(t.SALES_STAFF_CODE, a.SALES_STAFF_CODE) IS NOT NULL
+"""
+
+_UNITS = """u AS (SELECT PRODUCT_NUMBER, CAST(ORDER_YEAR AS BIGINT) AS YEAR, CAST(ORDER_MONTH AS BIGINT) AS MONTH, SUM(QUANTITY) AS UNITS
+       FROM dated_lines GROUP BY 1, 2, 3)"""
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.valid_feed('product_forecast', 'vf', _FORECAST_INTS)}, {_UNITS},
+f AS (SELECT PRODUCT_NUMBER, YEAR, MONTH, CAST(SUM(EXPECTED_VOLUME) AS BIGINT) AS FORECAST FROM vf GROUP BY 1, 2, 3)
+SELECT f.PRODUCT_NUMBER, f.YEAR, f.MONTH, f.FORECAST, CAST(COALESCE(u.UNITS, 0) AS BIGINT) AS ACTUAL,
+       CAST(COALESCE(u.UNITS, 0) - f.FORECAST AS BIGINT) AS ERROR,
+       CASE WHEN COALESCE(u.UNITS, 0) = 0 THEN NULL ELSE abs(CAST(COALESCE(u.UNITS, 0) - f.FORECAST AS DOUBLE)) / u.UNITS END AS APE
+FROM f LEFT JOIN u ON f.PRODUCT_NUMBER = u.PRODUCT_NUMBER AND f.YEAR = u.YEAR AND f.MONTH = u.MONTH
+"""
+
+INVENTORY_COVER_MONTHS_SQL = f"""
+WITH {_sql.valid_feed('inventory_levels', 'vi', _INVENTORY_INTS)}, {_sql.valid_feed('product_forecast', 'vf', _FORECAST_INTS)},
+s AS (SELECT PRODUCT_NUMBER, INVENTORY_YEAR AS YEAR, INVENTORY_MONTH AS MONTH, CAST(SUM(INVENTORY_COUNT) AS BIGINT) AS STOCK FROM vi GROUP BY 1, 2, 3),
+f AS (SELECT PRODUCT_NUMBER, YEAR, MONTH, CAST(SUM(EXPECTED_VOLUME) AS BIGINT) AS FC FROM vf GROUP BY 1, 2, 3)
+SELECT s.PRODUCT_NUMBER, s.YEAR, s.MONTH, s.STOCK, f.FC AS NEXT_FORECAST,
+       CASE WHEN f.FC IS NULL OR f.FC = 0 THEN NULL ELSE CAST(s.STOCK AS DOUBLE) / f.FC END AS COVER
+FROM s LEFT JOIN f ON f.PRODUCT_NUMBER = s.PRODUCT_NUMBER
+  AND f.YEAR = CASE WHEN s.MONTH = 12 THEN s.YEAR + 1 ELSE s.YEAR END
+  AND f.MONTH = CASE WHEN s.MONTH = 12 THEN 1 ELSE s.MONTH + 1 END
+"""
+
+STOCKOUT_MONTHS_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.valid_feed('inventory_levels', 'vi', _INVENTORY_INTS)}, {_UNITS},
+s AS (SELECT PRODUCT_NUMBER, INVENTORY_YEAR AS YEAR, INVENTORY_MONTH AS MONTH, CAST(SUM(INVENTORY_COUNT) AS BIGINT) AS STOCK FROM vi GROUP BY 1, 2, 3)
+SELECT s.PRODUCT_NUMBER, s.YEAR, s.MONTH, s.STOCK, CAST(u.UNITS AS BIGINT) AS UNITS_ORDERED
+FROM s JOIN u ON s.PRODUCT_NUMBER = u.PRODUCT_NUMBER AND s.YEAR = u.YEAR AND s.MONTH = u.MONTH
+WHERE s.STOCK <= 0 AND u.UNITS > 0
+"""

@@ -12,6 +12,7 @@ from dwforge.functions.cells import cell_text, is_strict_long
 from dwforge.functions.dates import parse_text_date
 from dwforge.functions.money import cents
 from dwforge.operators import checks
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import FEED_INTEGER_COLUMNS, FEED_KEYS, HEADER_COLS
 from dwforge.sources.tables import latest_extract, read_table
 
@@ -157,3 +158,90 @@ def staging_row_counts(spark: SparkSession, src: str) -> DataFrame:
     """Rows per source table as staging counts them (latest extract only for extract tables)."""
     return _union([staged_source(spark, src, t).agg(F.count(F.lit(1)).alias("ROWS")).select(
         F.lit(t).alias("TABLE_NAME"), "ROWS") for t in STAGED_TABLES])
+
+
+def _latest(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE SNAPSHOT_DATE = (SELECT MAX(SNAPSHOT_DATE) FROM {table}))"
+
+
+CONFORM_ORDER_HEADER_SQL = f"""
+SELECT ORDER_NUMBER, RETAILER_NAME, RETAILER_SITE_CODE, RETAILER_CONTACT_CODE, SALES_STAFF_CODE, SALES_BRANCH_CODE, ORDER_DATE,
+       ORDER_METHOD_CODE, CASE WHEN ORDER_DATE IS NULL THEN NULL ELSE {_sql.text_date('ORDER_DATE')} IS NOT NULL END AS ORDER_DATE_VALID
+FROM order_header
+"""
+
+
+def _pk_sql(table: str, src: str, cols: list[str]) -> str:
+    parts = " || '|' || ".join(f"COALESCE(CAST({c} AS VARCHAR), '')" for c in cols)
+    any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (f"SELECT '{table}' AS TABLE_NAME, {parts} AS KEY_VALUE, COUNT(*) AS N, BOOL_OR({any_null}) AS HAS_NULL "
+            f"FROM {src} GROUP BY 2")
+
+
+CHECK_PRIMARY_KEYS_SQL = "SELECT TABLE_NAME, KEY_VALUE, N FROM (" + " UNION ALL ".join(
+    [_pk_sql(t, t, [c]) for t, c in [("order_header", "ORDER_NUMBER"), ("order_details", "ORDER_DETAIL_CODE"),
+                                      ("returned_item", "RETURN_CODE"), ("product", "PRODUCT_NUMBER"),
+                                      ("product_type", "PRODUCT_TYPE_CODE")]]
+    + [_pk_sql(t, _latest(t), [c]) for t, c in [("retailer_site", "RETAILER_SITE_CODE"), ("customer_store", "CUSTOMER_SITE_CODE"),
+                                                 ("sales_staff", "SALES_STAFF_CODE"),
+                                                 ("sales_representative", "SALES_REPRESENTATIVE_CODE")]]
+    + [_pk_sql(t, t, FEED_KEYS[t]) for t in FEEDS]) + ") WHERE N > 1 OR HAS_NULL"
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT 'customer_store' AS TABLE_NAME, 'ACTIVE_INDICATOR' AS COLUMN_NAME, COUNT(*) FILTER (WHERE ACTIVE_INDICATOR IS NULL) AS N FROM {_latest('customer_store')}
+UNION ALL SELECT 'retailer_site', 'ACTIVE_INDICATOR', COUNT(*) FILTER (WHERE ACTIVE_INDICATOR IS NULL) FROM {_latest('retailer_site')}
+UNION ALL SELECT 'order_details', 'ORDER_NUMBER', COUNT(*) FILTER (WHERE ORDER_NUMBER IS NULL) FROM order_details
+UNION ALL SELECT 'order_details', 'PRODUCT_NUMBER', COUNT(*) FILTER (WHERE PRODUCT_NUMBER IS NULL) FROM order_details
+UNION ALL SELECT 'order_header', 'ORDER_METHOD_CODE', COUNT(*) FILTER (WHERE ORDER_METHOD_CODE IS NULL) FROM order_header
+"""
+
+CHECK_ACTIVE_FLAG_DOMAIN_SQL = """
+SELECT 'customer_store' AS TABLE_NAME, CUSTOMER_SITE_CODE AS SITE_CODE, SNAPSHOT_DATE, ACTIVE_INDICATOR FROM customer_store
+  WHERE ACTIVE_INDICATOR IS NOT NULL AND ACTIVE_INDICATOR NOT IN (0, 1)
+UNION ALL
+SELECT 'retailer_site', RETAILER_SITE_CODE, SNAPSHOT_DATE, ACTIVE_INDICATOR FROM retailer_site
+  WHERE ACTIVE_INDICATOR IS NOT NULL AND ACTIVE_INDICATOR NOT IN (0, 1)
+"""
+
+
+def _fk_sql(ct: str, cc: str, pt: str, pc: str) -> str:
+    child = _latest(ct) if ct in EXTRACT_TABLES else ct
+    parent = _latest(pt) if pt in EXTRACT_TABLES else pt
+    return (f"SELECT '{ct}.{cc}' AS CHILD, '{pt}.{pc}' AS PARENT, COUNT(*) AS ORPHAN_ROWS, COUNT(DISTINCT c.{cc}) AS ORPHAN_VALUES "
+            f"FROM {child} c WHERE c.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pc} = c.{cc})")
+
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(_fk_sql(*fk) for fk in FOREIGN_KEYS)
+
+CHECK_TYPE_FIT_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS TABLE_NAME, '{c}' AS COLUMN_NAME, 'length>{n}' AS RULE, COUNT(*) FILTER (WHERE length({c}) > {n}) AS N FROM {t}"
+     for t, c, n in TEXT_LIMITS]
+    + [f"SELECT '{t}', '{c}', 'decimal(15,2)', COUNT(*) FILTER (WHERE {c} IS NOT NULL AND "
+       f"(TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,2)) IS NULL OR abs(round(TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,18)), 2)) >= 10000000000000)) FROM {t}"
+       for t, c in MONEY_COLUMNS])
+
+CHECK_CSV_INTEGERS_SQL = "SELECT TABLE_NAME, COLUMN_NAME, CELL, COUNT(*) AS N FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS TABLE_NAME, '{c}' AS COLUMN_NAME, COALESCE({c}, '') AS CELL FROM {t} WHERE {_sql.strict_long(c)} IS NULL"
+    for t in FEEDS for c in FEED_INTEGER_COLUMNS[t]) + ") GROUP BY 1, 2, 3"
+
+PRICE_ANOMALIES_SQL = f"""
+WITH f AS (
+  SELECT ORDER_DETAIL_CODE, COALESCE(UNIT_PRICE = 0, FALSE) AS ZERO_PRICE,
+    COALESCE({_sql.cents('UNIT_SALE_PRICE')} > {_sql.cents('UNIT_PRICE')}, FALSE) AS ABOVE_LIST,
+    COALESCE({_sql.cents('UNIT_COST')} > {_sql.cents('UNIT_SALE_PRICE')}, FALSE) AS BELOW_COST,
+    COALESCE(QUANTITY <= 0, TRUE) AS BAD_QUANTITY, (UNIT_COST IS NULL OR UNIT_SALE_PRICE IS NULL) AS MISSING_PRICE
+  FROM order_details
+)
+SELECT * FROM f WHERE ZERO_PRICE OR ABOVE_LIST OR BELOW_COST OR BAD_QUANTITY OR MISSING_PRICE
+"""
+
+DUPLICATE_TARGET_ROWS_SQL = """
+SELECT SALES_STAFF_CODE, SALES_YEAR, SALES_PERIOD, PRODUCT_NUMBER, RETAILER_CODE, COUNT(*) AS ROWS,
+  COUNT(DISTINCT (SALES_STAFF_CODE, SALES_YEAR, SALES_PERIOD, RETAILER_NAME, PRODUCT_NUMBER, SALES_TARGET, RETAILER_CODE)) AS DISTINCT_ROWS,
+  CASE WHEN COUNT(DISTINCT (SALES_STAFF_CODE, SALES_YEAR, SALES_PERIOD, RETAILER_NAME, PRODUCT_NUMBER, SALES_TARGET, RETAILER_CODE)) = 1
+       THEN 'exact' ELSE 'conflict' END AS KIND
+FROM sales_target GROUP BY 1, 2, 3, 4, 5 HAVING COUNT(*) >= 2
+"""
+
+STAGING_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS TABLE_NAME, COUNT(*) AS ROWS FROM {_latest(t) if t in EXTRACT_TABLES else t}" for t in STAGED_TABLES)

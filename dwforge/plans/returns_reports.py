@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwforge.functions.dates import parse_text_date
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import dated_orders
 from dwforge.sources.tables import read_table
 
@@ -71,3 +72,52 @@ def return_anomalies(spark: SparkSession, src: str) -> DataFrame:
     out = j.select("RETURN_CODE", unknown.alias("UNKNOWN_LINE"), over.alias("OVER_RETURNED"),
                    before.alias("BEFORE_ORDER"), over_year.alias("OVER_YEAR"))
     return out.where(F.col("UNKNOWN_LINE") | F.col("OVER_RETURNED") | F.col("BEFORE_ORDER") | F.col("OVER_YEAR"))
+
+
+RETURN_RATE_BY_PRODUCT_SQL = """
+WITH l AS (SELECT ORDER_DETAIL_CODE, PRODUCT_NUMBER, QUANTITY FROM order_details WHERE PRODUCT_NUMBER IS NOT NULL AND QUANTITY > 0),
+s AS (SELECT PRODUCT_NUMBER, SUM(QUANTITY) AS SOLD FROM l GROUP BY 1),
+r AS (SELECT l.PRODUCT_NUMBER, SUM(ri.RETURN_QUANTITY) AS RET FROM returned_item ri JOIN l ON ri.ORDER_DETAIL_CODE = l.ORDER_DETAIL_CODE GROUP BY 1)
+SELECT s.PRODUCT_NUMBER, CAST(s.SOLD AS BIGINT) AS SOLD_UNITS, CAST(COALESCE(r.RET, 0) AS BIGINT) AS RETURNED_UNITS,
+       CAST(COALESCE(r.RET, 0) AS DOUBLE) / s.SOLD AS RETURN_RATE
+FROM s LEFT JOIN r ON s.PRODUCT_NUMBER = r.PRODUCT_NUMBER
+"""
+
+RETURNS_BY_REASON_MONTH_SQL = f"""
+WITH r AS (SELECT {_sql.text_date('RETURN_DATE')} AS D, RETURN_REASON_CODE, RETURN_QUANTITY FROM returned_item)
+SELECT CAST(year(D) AS INTEGER) AS RETURN_YEAR, CAST(month(D) AS INTEGER) AS RETURN_MONTH, RETURN_REASON_CODE,
+       COUNT(*) AS RETURNS, CAST(SUM(RETURN_QUANTITY) AS BIGINT) AS UNITS
+FROM r WHERE D IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DAYS_TO_RETURN_STATS_SQL = f"""
+WITH {_sql.DATED_ORDERS}, d AS (
+  SELECT ri.RETURN_REASON_CODE, CAST({_sql.text_date('ri.RETURN_DATE')} - o.ODATE AS INTEGER) AS DAYS
+  FROM returned_item ri JOIN order_details l ON ri.ORDER_DETAIL_CODE = l.ORDER_DETAIL_CODE
+  JOIN dated_orders_ok o ON l.ORDER_NUMBER = o.ORDER_NUMBER
+  WHERE {_sql.text_date('ri.RETURN_DATE')} IS NOT NULL
+), c AS (
+  SELECT RETURN_REASON_CODE, DAYS, COUNT(*) OVER (PARTITION BY RETURN_REASON_CODE) AS N,
+         COUNT(*) OVER (PARTITION BY RETURN_REASON_CODE ORDER BY DAYS RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS LE
+  FROM d
+)
+SELECT RETURN_REASON_CODE, CAST(MAX(N) AS BIGINT) AS N, MIN(DAYS) AS MIN_DAYS, MAX(DAYS) AS MAX_DAYS, AVG(DAYS) AS AVG_DAYS,
+       MIN(CASE WHEN LE * 2 >= N THEN DAYS END) AS MEDIAN_DAYS
+FROM c GROUP BY 1
+"""
+
+RETURN_ANOMALIES_SQL = f"""
+WITH r AS (SELECT RETURN_CODE, ORDER_DETAIL_CODE, RETURN_QUANTITY, {_sql.text_date('RETURN_DATE')} AS RD FROM returned_item),
+tot AS (SELECT ORDER_DETAIL_CODE, SUM(RETURN_QUANTITY) AS T FROM returned_item WHERE ORDER_DETAIL_CODE IS NOT NULL GROUP BY 1),
+l AS (SELECT d.ORDER_DETAIL_CODE, d.QUANTITY, {_sql.text_date('h.ORDER_DATE')} AS OD
+      FROM order_details d LEFT JOIN order_header h ON d.ORDER_NUMBER = h.ORDER_NUMBER),
+f AS (
+  SELECT r.RETURN_CODE,
+    (r.ORDER_DETAIL_CODE IS NULL OR r.ORDER_DETAIL_CODE NOT IN (SELECT ORDER_DETAIL_CODE FROM order_details WHERE ORDER_DETAIL_CODE IS NOT NULL)) AS UNKNOWN_LINE,
+    COALESCE(tot.T > l.QUANTITY, FALSE) AS OVER_RETURNED,
+    COALESCE(r.RD < l.OD, FALSE) AS BEFORE_ORDER,
+    COALESCE(r.RD - l.OD > 365, FALSE) AS OVER_YEAR
+  FROM r LEFT JOIN l ON r.ORDER_DETAIL_CODE = l.ORDER_DETAIL_CODE LEFT JOIN tot ON r.ORDER_DETAIL_CODE = tot.ORDER_DETAIL_CODE
+)
+SELECT * FROM f WHERE UNKNOWN_LINE OR OVER_RETURNED OR BEFORE_ORDER OR OVER_YEAR
+"""

@@ -75,8 +75,9 @@ def month_over_month_growth(spark: SparkSession, src: str) -> DataFrame:
     m = m.withColumn("_m", F.col("ORDER_YEAR") * 12 + F.col("ORDER_MONTH") - 1)
     prev = m.select((F.col("_m") + 1).alias("_m"), F.col("TURNOVER").alias("PREV_TURNOVER"))
     j = m.join(prev, "_m", "left")
-    growth = F.try_divide(F.col("TURNOVER") - F.col("PREV_TURNOVER"), F.when(F.col("PREV_TURNOVER") != 0, F.col("PREV_TURNOVER")))
-    return j.select("ORDER_YEAR", "ORDER_MONTH", "TURNOVER", "PREV_TURNOVER", growth.cast("double").alias("GROWTH"))
+    growth = F.try_divide((F.col("TURNOVER") - F.col("PREV_TURNOVER")).cast("double"),
+                          F.when(F.col("PREV_TURNOVER") != 0, F.col("PREV_TURNOVER")).cast("double"))
+    return j.select("ORDER_YEAR", "ORDER_MONTH", "TURNOVER", "PREV_TURNOVER", growth.alias("GROWTH"))
 
 
 def top_products_by_turnover(spark: SparkSession, src: str, k: int = 10) -> DataFrame:
@@ -158,7 +159,7 @@ def abc_product_classes(spark: SparkSession, src: str) -> DataFrame:
         F.coalesce(F.sum("TURNOVER"), F.lit(0)).cast(TOTAL).alias("TURNOVER"))
     total = p.select(F.sum("TURNOVER")).scalar()
     ran = running(p, [F.col("TURNOVER").desc(), F.col("PRODUCT_NUMBER").asc()], "TURNOVER", "_cum")
-    share = F.try_divide(F.col("_cum"), F.when(total != 0, total)).cast("double")
+    share = F.try_divide(F.col("_cum").cast("double"), F.when(total != 0, total).cast("double"))
     out = ran.withColumn("CUM_SHARE", share)
     cls = F.when(F.col("CUM_SHARE") <= 0.80, "A").when(F.col("CUM_SHARE") <= 0.95, "B").otherwise("C")
     return out.select("PRODUCT_NUMBER", "TURNOVER", "CUM_SHARE", cls.alias("CLASS"))
@@ -206,3 +207,130 @@ def product_launch_to_first_sale(spark: SparkSession, src: str) -> DataFrame:
             "LINES_BEFORE_INTRO"))
     return g.select("PRODUCT_NUMBER", "INTRODUCTION_DATE", "FIRST_ORDER_DATE",
                     F.datediff("FIRST_ORDER_DATE", "INTRODUCTION_DATE").cast("int").alias("DAYS_TO_FIRST"), "LINES_BEFORE_INTRO")
+
+
+MONTHLY_TURNOVER_BY_PRODUCT_LINE_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.PRODUCT_LINES}
+SELECT l.ORDER_YEAR, l.ORDER_MONTH, pl.PRODUCT_LINE_CODE, CAST(SUM(l.TURNOVER) AS DECIMAL(25,2)) AS TURNOVER,
+       CAST(SUM(l.QUANTITY) AS BIGINT) AS UNITS, COUNT(*) AS LINES
+FROM dated_lines l LEFT JOIN product_lines pl ON l.PRODUCT_NUMBER = pl.PRODUCT_NUMBER
+GROUP BY 1, 2, 3
+"""
+
+TURNOVER_ROLLUP_TERRITORY_COUNTRY_YEAR_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.SITE_COUNTRY}
+SELECT CAST(3 - GROUPING(st.TERRITORY_NAME_EN) - GROUPING(st.COUNTRY) - GROUPING(l.ORDER_YEAR) AS INTEGER) AS LEVEL,
+       st.TERRITORY_NAME_EN, st.COUNTRY, l.ORDER_YEAR, CAST(SUM(l.TURNOVER) AS DECIMAL(25,2)) AS TURNOVER
+FROM dated_lines l LEFT JOIN site_territory st ON l.RETAILER_SITE_CODE = st.SITE_CODE
+GROUP BY ROLLUP (st.TERRITORY_NAME_EN, st.COUNTRY, l.ORDER_YEAR)
+"""
+
+YTD_RUNNING_TURNOVER_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.PRODUCT_LINES}, m AS (
+  SELECT pl.PRODUCT_LINE_CODE, l.ORDER_YEAR, l.ORDER_MONTH, CAST(SUM(l.TURNOVER) AS DECIMAL(25,2)) AS MONTH_TURNOVER
+  FROM dated_lines l LEFT JOIN product_lines pl ON l.PRODUCT_NUMBER = pl.PRODUCT_NUMBER GROUP BY 1, 2, 3
+)
+SELECT a.PRODUCT_LINE_CODE, a.ORDER_YEAR, a.ORDER_MONTH, a.MONTH_TURNOVER,
+  (SELECT CAST(SUM(b.MONTH_TURNOVER) AS DECIMAL(25,2)) FROM m b WHERE b.PRODUCT_LINE_CODE IS NOT DISTINCT FROM a.PRODUCT_LINE_CODE
+     AND b.ORDER_YEAR = a.ORDER_YEAR AND b.ORDER_MONTH <= a.ORDER_MONTH) AS YTD_TURNOVER
+FROM m a
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+WITH {_sql.DATED_LINES}, m AS (
+  SELECT ORDER_YEAR, ORDER_MONTH, CAST(SUM(TURNOVER) AS DECIMAL(25,2)) AS TURNOVER FROM dated_lines GROUP BY 1, 2
+)
+SELECT a.ORDER_YEAR, a.ORDER_MONTH, a.TURNOVER, b.TURNOVER AS PREV_TURNOVER,
+  CASE WHEN b.TURNOVER IS NULL OR b.TURNOVER = 0 THEN NULL
+       ELSE CAST(a.TURNOVER - b.TURNOVER AS DOUBLE) / CAST(b.TURNOVER AS DOUBLE) END AS GROWTH
+FROM m a LEFT JOIN m b ON b.ORDER_YEAR * 12 + b.ORDER_MONTH + 1 = a.ORDER_YEAR * 12 + a.ORDER_MONTH
+"""
+
+TOP_PRODUCTS_BY_TURNOVER_SQL = f"""
+WITH {_sql.DATED_LINES}, p AS (
+  SELECT ORDER_YEAR, PRODUCT_NUMBER, CAST(SUM(TURNOVER) AS DECIMAL(25,2)) AS TURNOVER
+  FROM dated_lines WHERE PRODUCT_NUMBER IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ORDER_YEAR ORDER BY TURNOVER DESC NULLS LAST, PRODUCT_NUMBER) AS INTEGER) AS RANK FROM p
+)
+SELECT ORDER_YEAR, RANK, PRODUCT_NUMBER, TURNOVER FROM r WHERE RANK <= 10
+"""
+
+TOP_RETAILERS_PER_YEAR_SQL = f"""
+WITH {_sql.DATED_LINES}, {_sql.SITE_RETAILER}, g AS (
+  SELECT sr.RETAILER_CODE, l.ORDER_YEAR, CAST(SUM(l.TURNOVER) AS DECIMAL(25,2)) AS TURNOVER, COUNT(DISTINCT l.ORDER_NUMBER) AS ORDERS
+  FROM dated_lines l JOIN site_retailer sr ON l.RETAILER_SITE_CODE = sr.SITE_CODE WHERE sr.RETAILER_CODE IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ORDER_YEAR ORDER BY TURNOVER DESC NULLS LAST, RETAILER_CODE) AS INTEGER) AS RANK FROM g
+)
+SELECT ORDER_YEAR, RANK, RETAILER_CODE, TURNOVER, ORDERS FROM r WHERE RANK <= 5
+"""
+
+REP_RANK_WITHIN_BRANCH_SQL = f"""
+WITH {_sql.DATED_LINES}, g AS (
+  SELECT SALES_BRANCH_CODE, ORDER_YEAR, SALES_STAFF_CODE, CAST(SUM(TURNOVER) AS DECIMAL(25,2)) AS TURNOVER
+  FROM dated_lines WHERE SALES_BRANCH_CODE IS NOT NULL AND SALES_STAFF_CODE IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT a.*, CAST(1 + (SELECT COUNT(*) FROM g b WHERE b.SALES_BRANCH_CODE = a.SALES_BRANCH_CODE AND b.ORDER_YEAR = a.ORDER_YEAR
+    AND b.TURNOVER IS NOT NULL AND (a.TURNOVER IS NULL OR b.TURNOVER > a.TURNOVER)) AS INTEGER) AS RANK
+FROM g a
+"""
+
+BRANCH_QUARTER_TURNOVER_SQL = f"""
+WITH {_sql.DATED_LINES}
+SELECT SALES_BRANCH_CODE, ORDER_YEAR, CAST(quarter(ORDER_DATE_D) AS INTEGER) AS QUARTER,
+       CAST(SUM(TURNOVER) AS DECIMAL(25,2)) AS TURNOVER, COUNT(DISTINCT ORDER_NUMBER) AS ORDERS
+FROM dated_lines GROUP BY 1, 2, 3
+"""
+
+ORDER_METHOD_SHARE_SQL = f"""
+WITH {_sql.DATED_ORDERS}, g AS (SELECT ORDER_YEAR, ORDER_METHOD_CODE, COUNT(*) AS ORDERS FROM dated_orders_ok GROUP BY 1, 2)
+SELECT ORDER_YEAR, ORDER_METHOD_CODE, ORDERS, CAST(ORDERS AS DOUBLE) / SUM(ORDERS) OVER (PARTITION BY ORDER_YEAR) AS SHARE FROM g
+"""
+
+DISCOUNT_BANDS_SQL = f"""
+WITH c AS (
+  SELECT CAST({_sql.cents('UNIT_PRICE')} * 100 AS BIGINT) AS P, CAST({_sql.cents('UNIT_SALE_PRICE')} * 100 AS BIGINT) AS S,
+         {_sql.turnover('QUANTITY', 'UNIT_SALE_PRICE')} AS T
+  FROM order_details
+)
+SELECT CASE WHEN P IS NULL OR S IS NULL OR P = 0 THEN NULL
+            ELSE CAST(floor(CAST((P - S) * 20 AS DOUBLE) / P) AS DECIMAL(5,0)) / 20 END::DECIMAL(5,2) AS BAND_LOW,
+       COUNT(*) AS LINES, CAST(SUM(T) AS DECIMAL(25,2)) AS TURNOVER
+FROM c GROUP BY 1
+"""
+
+LINES_PER_ORDER_HISTOGRAM_SQL = """
+WITH n AS (SELECT (SELECT COUNT(*) FROM order_details d WHERE d.ORDER_NUMBER = h.ORDER_NUMBER) AS LINES FROM order_header h)
+SELECT CAST(LINES AS BIGINT) AS LINES, COUNT(*) AS ORDERS FROM n GROUP BY 1
+"""
+
+ABC_PRODUCT_CLASSES_SQL = f"""
+WITH {_sql.DATED_LINES}, p AS (
+  SELECT PRODUCT_NUMBER, CAST(COALESCE(SUM(TURNOVER), 0) AS DECIMAL(25,2)) AS TURNOVER
+  FROM dated_lines WHERE PRODUCT_NUMBER IS NOT NULL GROUP BY 1
+), c AS (
+  SELECT *, SUM(TURNOVER) OVER (ORDER BY TURNOVER DESC, PRODUCT_NUMBER ROWS UNBOUNDED PRECEDING) AS CUM,
+         SUM(TURNOVER) OVER () AS TOT FROM p
+)
+SELECT PRODUCT_NUMBER, TURNOVER, CASE WHEN TOT = 0 THEN NULL ELSE CAST(CUM AS DOUBLE) / CAST(TOT AS DOUBLE) END AS CUM_SHARE,
+  CASE WHEN CAST(CUM AS DOUBLE) / CAST(TOT AS DOUBLE) <= 0.80 THEN 'A' WHEN CAST(CUM AS DOUBLE) / CAST(TOT AS DOUBLE) <= 0.95 THEN 'B' ELSE 'C' END AS CLASS
+FROM c
+"""
+
+PRODUCT_PAIR_COUNTS_SQL = """
+WITH op AS (SELECT DISTINCT ORDER_NUMBER, PRODUCT_NUMBER FROM order_details WHERE ORDER_NUMBER IS NOT NULL AND PRODUCT_NUMBER IS NOT NULL),
+pairs AS (SELECT a.PRODUCT_NUMBER AS PRODUCT_A, b.PRODUCT_NUMBER AS PRODUCT_B, COUNT(*) AS ORDERS
+          FROM op a JOIN op b ON a.ORDER_NUMBER = b.ORDER_NUMBER AND a.PRODUCT_NUMBER < b.PRODUCT_NUMBER GROUP BY 1, 2)
+SELECT PRODUCT_A, PRODUCT_B, ORDERS, CAST(ORDERS AS DOUBLE) / (SELECT COUNT(DISTINCT ORDER_NUMBER) FROM order_details) AS SUPPORT
+FROM pairs WHERE ORDERS >= 20
+"""
+
+PRODUCT_LAUNCH_TO_FIRST_SALE_SQL = f"""
+WITH {_sql.DATED_LINES}, p AS (SELECT PRODUCT_NUMBER, {_sql.text_date('INTRODUCTION_DATE')} AS INTRO FROM product)
+SELECT p.PRODUCT_NUMBER, p.INTRO AS INTRODUCTION_DATE, MIN(l.ORDER_DATE_D) AS FIRST_ORDER_DATE,
+  CAST(MIN(l.ORDER_DATE_D) - p.INTRO AS INTEGER) AS DAYS_TO_FIRST,
+  CAST(COUNT(CASE WHEN l.ORDER_DATE_D < p.INTRO THEN 1 END) AS BIGINT) AS LINES_BEFORE_INTRO
+FROM p LEFT JOIN dated_lines l ON l.PRODUCT_NUMBER = p.PRODUCT_NUMBER
+GROUP BY p.PRODUCT_NUMBER, p.INTRO
+"""

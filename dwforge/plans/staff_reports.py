@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwforge.functions.dates import parse_text_date
 from dwforge.functions.money import TOTAL
 from dwforge.operators.hierarchy import walk_managers
+from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import dated_lines, dated_orders
 from dwforge.sources.tables import SNAPSHOT, latest_extract, read_table
 
@@ -51,3 +52,45 @@ def manager_team_turnover(spark: SparkSession, src: str) -> DataFrame:
         F.col("SALES_STAFF_CODE").alias("MEMBER"), "ORDER_YEAR").agg(F.sum("TURNOVER").alias("_t"))
     j = team.join(per_staff, "MEMBER").groupBy("MANAGER_CODE", "ORDER_YEAR").agg(F.sum("_t").cast(TOTAL).alias("TEAM_TURNOVER"))
     return j.join(size, "MANAGER_CODE").select("MANAGER_CODE", "ORDER_YEAR", F.col("TEAM_SIZE").cast("long"), "TEAM_TURNOVER")
+
+
+STAFF_TENURE_AT_ORDER_SQL = f"""
+WITH {_sql.DATED_ORDERS}, hired AS (
+  SELECT SALES_STAFF_CODE, arg_max(H, SNAPSHOT_DATE) AS HIRED FROM (
+    SELECT SALES_STAFF_CODE, SNAPSHOT_DATE, {_sql.text_date('DATE_HIRED')} AS H FROM sales_staff) WHERE H IS NOT NULL GROUP BY 1
+)
+SELECT o.SALES_STAFF_CODE, COUNT(*) AS ORDERS, COUNT(*) FILTER (WHERE o.ODATE < h.HIRED) AS BEFORE_HIRE,
+       AVG(o.ODATE - h.HIRED) AS AVG_TENURE_DAYS
+FROM dated_orders_ok o JOIN hired h ON o.SALES_STAFF_CODE = h.SALES_STAFF_CODE GROUP BY 1
+"""
+
+_CHAIN = """reps AS (SELECT DISTINCT SALES_REPRESENTATIVE_CODE AS C, MANAGER_CODE AS M FROM sales_representative
+              WHERE SNAPSHOT_DATE = (SELECT MAX(SNAPSHOT_DATE) FROM sales_representative)),
+walk AS (
+  SELECT C AS START, C AS CUR, 0 AS DEPTH, [C] AS PATH, 'go' AS STATE FROM reps
+  UNION ALL
+  SELECT w.START, r2.C, w.DEPTH + 1, list_append(w.PATH, r2.C), 'go'
+  FROM walk w JOIN reps r ON r.C = w.CUR JOIN reps r2 ON r2.C = r.M
+  WHERE NOT list_contains(w.PATH, r2.C)
+),
+ends AS (
+  SELECT w.START, w.DEPTH, w.CUR AS TOP, (r.M IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reps x WHERE x.C = r.M)) AS BROKEN,
+         (r.M IS NOT NULL AND list_contains(w.PATH, r.M)) AS CYCLE
+  FROM walk w JOIN reps r ON r.C = w.CUR
+  WHERE r.M IS NULL OR NOT EXISTS (SELECT 1 FROM reps x WHERE x.C = r.M) OR list_contains(w.PATH, r.M)
+)"""
+
+REP_MANAGEMENT_CHAIN_SQL = f"""
+WITH RECURSIVE {_CHAIN}
+SELECT START AS SALES_REPRESENTATIVE_CODE, CAST(DEPTH AS INTEGER) AS DEPTH, TOP AS TOP_CODE, BROKEN, CYCLE FROM ends
+"""
+
+MANAGER_TEAM_TURNOVER_SQL = f"""
+WITH RECURSIVE {_CHAIN}, {_sql.DATED_LINES}, team AS (
+  SELECT DISTINCT CUR AS MANAGER_CODE, START AS MEMBER FROM walk WHERE DEPTH > 0
+  UNION SELECT DISTINCT CUR, CUR FROM walk WHERE DEPTH > 0
+), size AS (SELECT MANAGER_CODE, COUNT(*) AS TEAM_SIZE FROM team GROUP BY 1)
+SELECT t.MANAGER_CODE, l.ORDER_YEAR, s.TEAM_SIZE, CAST(SUM(l.TURNOVER) AS DECIMAL(25,2)) AS TEAM_TURNOVER
+FROM team t JOIN dated_lines l ON l.SALES_STAFF_CODE = t.MEMBER JOIN size s ON s.MANAGER_CODE = t.MANAGER_CODE
+GROUP BY t.MANAGER_CODE, l.ORDER_YEAR, s.TEAM_SIZE
+"""
