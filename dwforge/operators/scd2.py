@@ -83,10 +83,10 @@ def build_versions(states: DataFrame, key: str, date_col: str, tracked: list[str
     )
 
 
-def number_versions(versions: DataFrame, key: str, sk: str, start=1) -> DataFrame:
+def number_versions(versions: DataFrame, key: str, sk: str, start=1, partitions: int | None = None) -> DataFrame:
     """Surrogate keys: versions opened earlier get smaller keys; versions opened on the same date
     are numbered in ascending business key. Dense and independent of partitioning."""
-    return dense_number(versions, [F.col(VALID_FROM).asc(), F.col(key).asc()], sk, start)
+    return dense_number(versions, [F.col(VALID_FROM).asc(), F.col(key).asc()], sk, start, partitions)
 
 
 def apply_extract(previous: DataFrame, extract: DataFrame, key: str, sk: str, tracked: list[str],

@@ -1,0 +1,115 @@
+"""SQLite source tables, read in parallel on the executors.
+
+A Python data source (``spark.read.format("sqlite")``): the driver only asks the file for the
+table's rowid range and splits it into ranges; each executor task opens the file read-only and
+reads its own range, so no table passes through the driver. SQLite columns may hold values of
+mixed types, so every value is emitted as text and typed in Spark afterwards (``conform``).
+
+Options: ``path`` (a file every executor can read), ``table``, ``columns`` (comma-separated, in
+the declared order) and ``partitions``.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StringType, StructField, StructType
+
+from dwforge.operators.conform import bind_by_position, conform
+from dwforge.specs import TableSpec
+
+# Ship this module's code with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class RowidRange(InputPartition):
+    def __init__(self, low: int, high: int):
+        super().__init__((low, high))
+        self.low = low
+        self.high = high
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, bytes):
+        return v.decode("utf-8", errors="replace")
+    if isinstance(v, float) and v.is_integer():
+        return repr(v)
+    return str(v)
+
+
+class SQLiteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.columns = [f.name for f in schema.fields]
+        self.parts = int(options.get("partitions", "8"))
+
+    def _connect(self):
+        return sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
+
+    def partitions(self):
+        with self._connect() as con:
+            low, high = con.execute(f"SELECT MIN(rowid), MAX(rowid) FROM {_quote(self.table)}").fetchone()
+        if low is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(high - low + 1) // self.parts))
+        return [RowidRange(a, min(a + step - 1, high)) for a in range(low, high + 1, step)]
+
+    def read(self, partition: RowidRange):
+        if partition.high < partition.low:
+            return
+        cols = ", ".join(_quote(c) for c in self.columns)
+        with self._connect() as con:
+            cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid",
+                              (partition.low, partition.high))
+            for row in cur:
+                yield tuple(_text(v) for v in row)
+
+
+class SQLiteDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self) -> StructType:
+        return StructType([StructField(c.strip(), StringType()) for c in self.options["columns"].split(",")])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SQLiteReader(self.options, schema)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(SQLiteDataSource)
+
+
+def source_columns(path: str, table: str) -> list[str]:
+    """The table's own column names, in their stored order (read from the catalog)."""
+    with sqlite3.connect(f"file:{path}?mode=ro", uri=True) as con:
+        return [r[1] for r in con.execute(f"PRAGMA table_info({_quote(table)})")]
+
+
+def sqlite_scan(spark: SparkSession, path: str, table: str, partitions: int = 8) -> DataFrame:
+    """All rows and columns of a SQLite table as text, in stored column order."""
+    register(spark)
+    cols = source_columns(path, table)
+    return (spark.read.format("sqlite").option("path", path).option("table", table)
+            .option("columns", ",".join(cols)).option("partitions", str(partitions)).load())
+
+
+def load_sqlite_table(spark: SparkSession, path: str, table: str, spec: TableSpec, partitions: int = 8) -> DataFrame:
+    """A SQLite table bound to a staging declaration by position and typed (values that do not
+    convert become NULL; the key and type checks report them)."""
+    raw = sqlite_scan(spark, path, table, partitions)
+    declared = spec.schema(spark)
+    as_text = StructType([StructField(f.name, StringType()) for f in declared.fields])
+    return conform(bind_by_position(raw, as_text), declared)
