@@ -421,3 +421,20 @@ u AS (
   UNION ALL SELECT RETAILER_SITE_CODE, SNAPSHOT_DATE, 'ACTIVE_INDICATOR', o7, ACTIVE_INDICATOR FROM pairs)
 SELECT * FROM u WHERE OLD_VALUE IS DISTINCT FROM NEW_VALUE
 """
+
+
+# Age bands of the customer-site dimension, youngest first, as (lower age, upper age).
+AGE_BANDS = [(0, 20), (21, 30), (31, 40), (41, 50), (51, 60), (61, 70)]
+
+
+def pivot_age_bands(demographic: DataFrame, age_group: DataFrame) -> DataFrame:
+    """Sales share per age group turned into one column per band for each headquarters.
+
+    ``demographic``: CUSTOMER_CODEMR, AGE_GROUP_CODE, SALES_PERCENT; ``age_group``: AGE_GROUP_CODE,
+    UPPER_AGE, LOWER_AGE. Output: CUSTOMER_CODEMR and AGE0_20 ... AGE61_70, NULL for an absent band.
+    The pivot values are fixed, so Spark needs no extra pass to find them."""
+    names = [f"AGE{lo}_{hi}" for lo, hi in AGE_BANDS]
+    bands = age_group.select("AGE_GROUP_CODE", F.concat(F.lit("AGE"), F.col("LOWER_AGE").cast("string"), F.lit("_"),
+                                                        F.col("UPPER_AGE").cast("string")).alias("BAND"))
+    j = demographic.join(F.broadcast(bands), "AGE_GROUP_CODE", "left")
+    return j.groupBy("CUSTOMER_CODEMR").pivot("BAND", names).agg(F.sum("SALES_PERCENT"))
