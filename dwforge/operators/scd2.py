@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwforge.operators.ordered import dense_number
+from dwforge.session import checkpoint_dir
 
 OPEN_FROM = dt.date(1900, 1, 1)
 VALID_FROM = "VALID_FROM"
@@ -34,17 +35,28 @@ def same_values(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (counted, not estimated);
+    otherwise unchanged, so the join falls back to a shuffle."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def extract_calendar(dates: DataFrame, date_col: str) -> DataFrame:
     """One row per extract date with the next extract date and the first one. The table has one
-    row per extract run, so it is small; callers broadcast it."""
+    row per extract run; it is computed once (checkpointed) and broadcast when small."""
     d = dates.select(F.col(date_col)).distinct()
     order = Window.orderBy(date_col)
-    return d.select(
+    cal = d.select(
         date_col,
         F.lead(date_col).over(order).alias("_next_extract"),
         F.lag(date_col).over(order).alias("_prev_extract"),
         F.min(date_col).over(Window.partitionBy()).alias("_first_extract"),
     )
+    checkpoint_dir(cal.sparkSession)
+    return broadcast_if_small(cal.checkpoint(eager=True))
 
 
 def build_versions(states: DataFrame, key: str, date_col: str, tracked: list[str],
@@ -56,7 +68,7 @@ def build_versions(states: DataFrame, key: str, date_col: str, tracked: list[str
     from the extract where the version opened. Output: key, tracked, carried, VALID_FROM,
     VALID_TILL."""
     cal = extract_calendar(dates if dates is not None else states, date_col)
-    s = states.join(F.broadcast(cal), date_col)
+    s = states.join(cal, date_col)
     w = Window.partitionBy(key).orderBy(date_col)
     for c in tracked:
         s = s.withColumn(f"_prev_{c}", F.lag(c).over(w))
@@ -74,7 +86,7 @@ def build_versions(states: DataFrame, key: str, date_col: str, tracked: list[str
         F.min_by(attrs, F.col(date_col)).alias("_attrs"),
         F.first("_first_extract").alias("_first_extract"),
     )
-    v = v.join(F.broadcast(cal.select(F.col(date_col).alias("_last_seen"), "_next_extract")), "_last_seen")
+    v = v.join(cal.select(F.col(date_col).alias("_last_seen"), "_next_extract"), "_last_seen")
     return v.select(
         key,
         *[F.col(f"_attrs.{c}").alias(c) for c in list(tracked) + list(carried)],

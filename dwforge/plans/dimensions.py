@@ -300,7 +300,7 @@ def site_change_log(spark: SparkSession, src: str) -> DataFrame:
     rs = read_table(spark, src, "retailer_site").select("RETAILER_SITE_CODE", SNAPSHOT, *CHANGE_COLUMNS).dropDuplicates(
         ["RETAILER_SITE_CODE", SNAPSHOT])
     cal = extract_calendar(rs, SNAPSHOT).select(SNAPSHOT, "_prev_extract")
-    cur = rs.join(F.broadcast(cal), SNAPSHOT)
+    cur = rs.join(cal, SNAPSHOT)
     prev = rs.select(F.col("RETAILER_SITE_CODE"), F.col(SNAPSHOT).alias("_prev_extract"),
                      *[F.col(c).alias(f"_old_{c}") for c in CHANGE_COLUMNS])
     j = cur.join(prev, ["RETAILER_SITE_CODE", "_prev_extract"])

@@ -9,6 +9,7 @@ one manifest only when the build is complete. Facts are partitioned by year.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +40,31 @@ def warehouse_build(spark: SparkSession, src: str, root: str | None = None) -> D
         paths[name] = store.write(df, name, run, partition_by)
         return spark.read.parquet(paths[name])
 
-    site = put("customer_site", dims.dim_customer_site(spark, src))
-    rep = put("sales_representative", dims.dim_sales_representative(spark, src))
-    put("product", dims.dim_product(spark, src))
-    date = put("date", dims.dim_date(spark, src))
-    months = date.select("YEAR", "MONTH", "QUARTER").distinct()
-    put("month_year", months)
-    put("year", date.select("YEAR").distinct())
-    orders = put("order_details", facts.fact_order_details(spark, src, site, rep), ["ORDER_YEAR"])
-    returns = put("returned_item", facts.fact_returned_item(spark, src, orders), ["RETURN_YEAR"])
-    put("product_forecast", facts.fact_product_forecast(spark, src), ["YEAR"])
-    put("inventory_levels", facts.fact_inventory_levels(spark, src), ["INVENTORY_YEAR"])
-    target = put("sales_target", facts.fact_sales_target(spark, src, rep), ["SALES_YEAR"])
+    # independent tables are separate Spark jobs, submitted together from driver threads
+    # independent tables are separate Spark jobs, submitted together from driver threads; any
+    # failure is raised here, before anything is published
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        first = {
+            "site": pool.submit(lambda: put("customer_site", dims.dim_customer_site(spark, src))),
+            "rep": pool.submit(lambda: put("sales_representative", dims.dim_sales_representative(spark, src))),
+            "date": pool.submit(lambda: put("date", dims.dim_date(spark, src))),
+            "product": pool.submit(lambda: put("product", dims.dim_product(spark, src))),
+            "forecast": pool.submit(lambda: put("product_forecast", facts.fact_product_forecast(spark, src), ["YEAR"])),
+            "inventory": pool.submit(lambda: put("inventory_levels", facts.fact_inventory_levels(spark, src), ["INVENTORY_YEAR"])),
+        }
+        done = {k: f.result() for k, f in first.items()}
+    site, rep, date = done["site"], done["rep"], done["date"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        second = [
+            pool.submit(lambda: put("month_year", date.select("YEAR", "MONTH", "QUARTER").distinct())),
+            pool.submit(lambda: put("year", date.select("YEAR").distinct())),
+        ]
+        target_f = pool.submit(lambda: put("sales_target", facts.fact_sales_target(spark, src, rep), ["SALES_YEAR"]))
+        orders = put("order_details", facts.fact_order_details(spark, src, site, rep), ["ORDER_YEAR"])
+        returns = put("returned_item", facts.fact_returned_item(spark, src, orders), ["RETURN_YEAR"])
+        target = target_f.result()
+        for f in second:
+            f.result()
 
     unresolved = (
         _key_orphans(orders, "CUSTOMER_STORE_SK", site, "CUSTOMER_STORE_SK")

@@ -12,8 +12,8 @@ OUTPUT_ROOT_CONF = "spark.dwforge.outputRoot"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dwforge") -> SparkSession:
-    """A session with the settings the jobs are tuned for: AQE with skew-join splitting,
-    UTC session time and no web UI."""
+    """A session with the settings the jobs are tuned for: AQE with skew-join splitting, UTC
+    session time, the RocksDB state store for streaming state and no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -23,6 +23,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
