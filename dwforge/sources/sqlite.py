@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import sqlite3
 import sys
+import threading
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
@@ -42,8 +44,9 @@ def _text(v):
         return None
     if isinstance(v, bytes):
         return v.decode("utf-8", errors="replace")
-    if isinstance(v, float) and v.is_integer():
-        return repr(v)
+    if isinstance(v, float):
+        # integral reals print without a fraction so that they also convert to integer columns
+        return str(int(v)) if v.is_integer() else repr(v)
     return str(v)
 
 
@@ -88,8 +91,17 @@ class SQLiteDataSource(DataSource):
         return SQLiteReader(self.options, schema)
 
 
+_REGISTER_LOCK = threading.Lock()
+
+
 def register(spark: SparkSession) -> None:
-    spark.dataSource.register(SQLiteDataSource)
+    """Register the ``sqlite`` format with the session once (later calls are no-ops)."""
+    with _REGISTER_LOCK:
+        try:
+            spark.dataSource.register(SQLiteDataSource)
+        except AnalysisException as exc:
+            if "DATA_SOURCE_ALREADY_EXISTS" not in str(exc):
+                raise
 
 
 def source_columns(path: str, table: str) -> list[str]:
@@ -106,10 +118,12 @@ def sqlite_scan(spark: SparkSession, path: str, table: str, partitions: int = 8)
             .option("columns", ",".join(cols)).option("partitions", str(partitions)).load())
 
 
-def load_sqlite_table(spark: SparkSession, path: str, table: str, spec: TableSpec, partitions: int = 8) -> DataFrame:
+def load_sqlite_table(spark: SparkSession, path: str, table: str, spec: TableSpec, partitions: int = 8,
+                      schema: StructType | None = None) -> DataFrame:
     """A SQLite table bound to a staging declaration by position and typed (values that do not
-    convert become NULL; the key and type checks report them)."""
+    convert become NULL; the key and type checks report them). ``schema`` overrides the declared
+    types, e.g. to keep flags as integers until they are checked."""
     raw = sqlite_scan(spark, path, table, partitions)
-    declared = spec.schema(spark)
+    declared = schema or spec.schema(spark)
     as_text = StructType([StructField(f.name, StringType()) for f in declared.fields])
     return conform(bind_by_position(raw, as_text), declared)
