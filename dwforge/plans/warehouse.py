@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dwforge.operators.publish import VersionedStore
 from dwforge.plans import dimensions as dims
 from dwforge.plans import facts
-from dwforge.session import new_run_dir
+from dwforge.session import new_run_dir, output_root
 from dwforge.sources.tables import SNAPSHOT, read_table
 
 
@@ -32,7 +32,7 @@ def _key_orphans(fact: DataFrame, col: str, dim: DataFrame, dim_col: str) -> int
 
 def warehouse_build(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
     """Build and publish the warehouse; one row per table with its row count."""
-    store = VersionedStore(spark, root or new_run_dir(spark, "warehouse"))
+    store = VersionedStore(spark, root or f"{output_root(spark)}/warehouse_build")
     run = store.new_run()
     paths: dict[str, str] = {}
 
