@@ -8,7 +8,8 @@ grouped aggregation over (product, year, month) units.
 
 ``return_risk_model``: probability that an order line is returned. Product, order method and
 quantity-band return rates are smoothed towards the overall rate and combined by an MLlib
-logistic regression trained on the lines before the scoring year.
+logistic regression trained on the lines before the scoring year; the model is used only when
+it beats the constant training rate on a held-out year.
 """
 
 from __future__ import annotations
@@ -91,13 +92,9 @@ def _logit(c: str) -> F.Column:
     return F.log(F.col(c) / (1 - F.col(c)))
 
 
-def return_risk_model(spark: SparkSession, src: str, score_year: int = 2024) -> DataFrame:
-    """Return probability of every line dated in ``score_year``, trained on earlier lines."""
-    feats = _line_features(spark, src)
-    cut = F.make_date(F.lit(score_year), F.lit(1), F.lit(1))
-    end = F.make_date(F.lit(score_year + 1), F.lit(1), F.lit(1))
-    train = feats.where(F.col("ORDER_DATE") < cut)
-    score = feats.where((F.col("ORDER_DATE") >= cut) & (F.col("ORDER_DATE") < end))
+def _fit_and_score(train: DataFrame, score: DataFrame) -> DataFrame:
+    """Fit smoothed rate encodings and the logistic regression on ``train``; return ``score`` with
+    P, the predicted return probability."""
     prior = train.agg(F.avg("LABEL")).first()[0] or 0.0
 
     def encode(df: DataFrame) -> DataFrame:
@@ -112,4 +109,36 @@ def return_risk_model(spark: SparkSession, src: str, score_year: int = 2024) ->
     model = Pipeline(stages=[assembler, lr]).fit(encode(train))
     scored = model.transform(encode(score))
     p = vector_to_array("probability")[1]
-    return scored.select("ORDER_DETAIL_CODE", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("RETURN_PROBABILITY"))
+    return scored.select("ORDER_DETAIL_CODE", "LABEL", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("P"))
+
+
+def _log_loss(df: DataFrame, p: F.Column) -> float:
+    q = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return df.agg(F.avg(-(F.col("LABEL") * F.log(q) + (1 - F.col("LABEL")) * F.log(1 - q)))).first()[0]
+
+
+def _year_window(df: DataFrame, year: int) -> DataFrame:
+    return df.where((F.col("ORDER_DATE") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+                    & (F.col("ORDER_DATE") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
+
+
+def return_risk_model(spark: SparkSession, src: str, score_year: int = 2024) -> DataFrame:
+    """Return probability of every line dated in ``score_year``, trained on earlier lines.
+
+    The logistic model is kept only if, fitted on the years before the last training year, it
+    has a lower log loss on that year than the constant training return rate; otherwise every
+    line gets the constant rate."""
+    feats = _line_features(spark, src)
+    train = feats.where(F.col("ORDER_DATE") < F.make_date(F.lit(score_year), F.lit(1), F.lit(1)))
+    score = _year_window(feats, score_year)
+    prior = train.agg(F.avg("LABEL")).first()[0] or 0.0
+    fit_part = feats.where(F.col("ORDER_DATE") < F.make_date(F.lit(score_year - 1), F.lit(1), F.lit(1)))
+    holdout = _year_window(feats, score_year - 1)
+    use_model = False
+    if fit_part.limit(1).count() and holdout.limit(1).count():
+        fit_prior = fit_part.agg(F.avg("LABEL")).first()[0] or 0.0
+        checked = _fit_and_score(fit_part, holdout)
+        use_model = _log_loss(checked, F.col("P")) < _log_loss(checked, F.lit(fit_prior))
+    if use_model:
+        return _fit_and_score(train, score).select("ORDER_DETAIL_CODE", F.col("P").alias("RETURN_PROBABILITY"))
+    return score.select("ORDER_DETAIL_CODE", F.lit(float(prior)).alias("RETURN_PROBABILITY"))
