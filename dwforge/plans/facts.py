@@ -7,6 +7,8 @@ row count of each fact equals that of its staging table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,13 @@ def fact_order_details(spark: SparkSession, src: str, site_dim: DataFrame | None
                        rep_dim: DataFrame | None = None) -> DataFrame:
     """One row per order line with header fields, keys as of the order date, date parts and
     measures. A line without header keeps its measures with NULL header fields and keys -1."""
-    site_dim = site_dim if site_dim is not None else dim_customer_site(spark, src)
-    rep_dim = rep_dim if rep_dim is not None else dim_sales_representative(spark, src)
+    if site_dim is None or rep_dim is None:
+        # the two dimensions are independent jobs; build them together
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            site_f = pool.submit(dim_customer_site, spark, src) if site_dim is None else None
+            rep_f = pool.submit(dim_sales_representative, spark, src) if rep_dim is None else None
+            site_dim = site_f.result() if site_f is not None else site_dim
+            rep_dim = rep_f.result() if rep_f is not None else rep_dim
     h = keyed_headers(spark, src, site_dim, rep_dim).withColumn("_h", F.lit(True))
     lines = read_table(spark, src, "order_details")
     j = lines.join(h, "ORDER_NUMBER", "left")
@@ -242,3 +249,35 @@ SELECT COALESCE((SELECT k.SK FROM rep_keys k WHERE k.EMPLOYEE_CODE = t.SALES_STA
   TRY_CAST(SALES_TARGET AS DECIMAL(15,2)) AS SALES_TARGET, CAST(RETAILER_CODE AS VARCHAR) AS RETAILER_CODE
 FROM t
 """
+
+
+def fact_key_coverage(spark: SparkSession, src: str) -> DataFrame:
+    """Per fact (order_details by order year, returned_item by return year) the rows and how many
+    of them carry the unknown site or representative key -1: a check after each warehouse load."""
+    site = dim_customer_site(spark, src)
+    rep = dim_sales_representative(spark, src)
+    orders = fact_order_details(spark, src, site, rep)
+    returns = fact_returned_item(spark, src, orders)
+
+    def cover(df: DataFrame, name: str, year: str) -> DataFrame:
+        return df.groupBy(F.col(year).alias("YEAR")).agg(
+            F.count(F.lit(1)).alias("ROWS"),
+            F.count_if(F.col("CUSTOMER_STORE_SK") == UNKNOWN_KEY).alias("UNKNOWN_SITE"),
+            F.count_if(F.col("SALES_REPRESENTATIVE_SK") == UNKNOWN_KEY).alias("UNKNOWN_REPRESENTATIVE"),
+        ).select(F.lit(name).alias("FACT"), "YEAR", "ROWS", "UNKNOWN_SITE", "UNKNOWN_REPRESENTATIVE")
+
+    return cover(orders, "order_details", "ORDER_YEAR").unionByName(cover(returns, "returned_item", "RETURN_YEAR"))
+
+
+FACT_KEY_COVERAGE_SQL = f"""
+WITH {_KEYED_HEADERS}, {_ORDER_FACT}, return_fact AS (
+  SELECT CAST(year({_sql.text_date('r.RETURN_DATE')}) AS INTEGER) AS YEAR, COALESCE(f.CUSTOMER_STORE_SK, -1) AS CUSTOMER_STORE_SK,
+         COALESCE(f.SALES_REPRESENTATIVE_SK, -1) AS SALES_REPRESENTATIVE_SK
+  FROM returned_item r LEFT JOIN order_fact f ON r.ORDER_DETAIL_CODE = f.ORDER_CODE
+)
+SELECT 'order_details' AS FACT, ORDER_YEAR AS YEAR, COUNT(*) AS ROWS, COUNT(*) FILTER (WHERE CUSTOMER_STORE_SK = -1) AS UNKNOWN_SITE,
+       COUNT(*) FILTER (WHERE SALES_REPRESENTATIVE_SK = -1) AS UNKNOWN_REPRESENTATIVE FROM order_fact GROUP BY 2
+UNION ALL
+SELECT 'returned_item', YEAR, COUNT(*), COUNT(*) FILTER (WHERE CUSTOMER_STORE_SK = -1),
+       COUNT(*) FILTER (WHERE SALES_REPRESENTATIVE_SK = -1) FROM return_fact GROUP BY 2
+"""
