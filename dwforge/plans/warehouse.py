@@ -40,9 +40,8 @@ def warehouse_build(spark: SparkSession, src: str, root: str | None = None) -> D
         paths[name] = store.write(df, name, run, partition_by)
         return spark.read.parquet(paths[name])
 
-    # independent tables are separate Spark jobs, submitted together from driver threads
-    # independent tables are separate Spark jobs, submitted together from driver threads; any
-    # failure is raised here, before anything is published
+    # independent tables are separate Spark jobs, submitted together from threads of the Spark
+    # driver; any failure is raised here, before anything is published
     with ThreadPoolExecutor(max_workers=6) as pool:
         first = {
             "site": pool.submit(lambda: put("customer_site", dims.dim_customer_site(spark, src))),
