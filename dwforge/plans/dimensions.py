@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 from dwforge.functions.cells import strict_long
 from dwforge.functions.dates import parse_text_date, trim_ws
 from dwforge.operators.merge import merge_twins
-from dwforge.operators.scd2 import OPEN_FROM, apply_extract, build_versions, number_versions
+from dwforge.operators.scd2 import OPEN_FROM, apply_extract, build_versions, extract_calendar, number_versions
 from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import countries
 from dwforge.sources.tables import SNAPSHOT, latest_extract, read_table
@@ -296,7 +296,6 @@ CHANGE_COLUMNS = ["ADDRESS1", "ADDRESS2", "CITY", "REGION", "POSTAL_ZONE", "COUN
 def site_change_log(spark: SparkSession, src: str) -> DataFrame:
     """Per sales-system site, each attribute whose stored text differs from the previous extract
     date of the table (both extracts must hold the site); NULL equals NULL."""
-    from dwforge.operators.scd2 import extract_calendar
     rs = read_table(spark, src, "retailer_site").select("RETAILER_SITE_CODE", SNAPSHOT, *CHANGE_COLUMNS).dropDuplicates(
         ["RETAILER_SITE_CODE", SNAPSHOT])
     cal = extract_calendar(rs, SNAPSHOT).select(SNAPSHOT, "_prev_extract")

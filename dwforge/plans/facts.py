@@ -17,7 +17,7 @@ from dwforge.functions.money import MONEY, line_measure_columns
 from dwforge.operators.lookup import UNKNOWN_KEY, lookup_as_of
 from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import valid_feed
-from dwforge.plans.dimensions import dim_customer_site, dim_sales_representative
+from dwforge.plans.dimensions import dim_customer_site, dim_sales_representative, site_version_keys
 from dwforge.sources.tables import read_table
 
 ORDER_FACT_COLUMNS = ["ORDER_CODE", "PRODUCT_NUMBER", "RETAILER_NAME", "CUSTOMER_STORE_SK", "SALES_REPRESENTATIVE_SK",
@@ -164,7 +164,6 @@ def line_measures(spark: SparkSession, src: str) -> DataFrame:
 
 def lookup_site_as_of(spark: SparkSession, src: str) -> DataFrame:
     """Each order's site code replaced by the key of the site version valid on the order date."""
-    from dwforge.plans.dimensions import site_version_keys
     h = read_table(spark, src, "order_header").select("ORDER_NUMBER", "RETAILER_SITE_CODE",
                                                       parse_text_date("ORDER_DATE").alias("_d"))
     j = lookup_as_of(h, "RETAILER_SITE_CODE", "_d", site_version_keys(spark, src), "SITE_CODE", "CUSTOMER_STORE_SK")

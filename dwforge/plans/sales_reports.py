@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwforge.functions.money import TOTAL, discount, turnover
+from dwforge.functions.dates import parse_text_date
+from dwforge.functions.money import TOTAL, cents, turnover
 from dwforge.operators.ordered import running
 from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import dated_lines, dated_orders, product_lines, site_attribute, site_territory
@@ -135,7 +136,6 @@ def order_method_share(spark: SparkSession, src: str) -> DataFrame:
 
 def discount_bands(spark: SparkSession, src: str) -> DataFrame:
     """Lines and turnover per 5% band of granted discount (exact, before any rounding)."""
-    from dwforge.functions.money import cents
     d = read_table(spark, src, "order_details")
     p = cents("UNIT_PRICE")
     exact = F.try_divide(p - cents("UNIT_SALE_PRICE"), F.when(p != 0, p))
@@ -197,7 +197,6 @@ GROUP BY 1, 2, 3
 def product_launch_to_first_sale(spark: SparkSession, src: str) -> DataFrame:
     """Per product: parsed introduction date, first order date, days between, and lines ordered
     before the introduction. Lines are reduced to (product, order date) counts first."""
-    from dwforge.functions.dates import parse_text_date
     per_day = dated_lines(spark, src).groupBy("PRODUCT_NUMBER", "ORDER_DATE").agg(F.count(F.lit(1)).alias("_n"))
     p = read_table(spark, src, "product").select("PRODUCT_NUMBER", parse_text_date("INTRODUCTION_DATE").alias("INTRODUCTION_DATE"))
     j = p.join(per_day, "PRODUCT_NUMBER", "left")
