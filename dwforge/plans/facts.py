@@ -87,6 +87,10 @@ def fact_returned_item(spark: SparkSession, src: str, order_fact: DataFrame | No
         "RETURN_CODE", parse_text_date("RETURN_DATE").alias("RETURN_DATE"), "ORDER_DETAIL_CODE", "RETURN_REASON_CODE",
         "RETURN_QUANTITY")
     img = read_table(spark, src, "product").select("PRODUCT_NUMBER", "PRODUCT_IMAGE")
+    # only returned lines are needed: a semi join (its small side broadcastable) cuts the order
+    # fact down before the left join from the returns, which cannot broadcast the returns side
+    returned = r.select("ORDER_DETAIL_CODE").where(F.col("ORDER_DETAIL_CODE").isNotNull()).distinct()
+    of = of.join(returned, "ORDER_DETAIL_CODE", "left_semi")
     j = r.join(of, "ORDER_DETAIL_CODE", "left").join(img, "PRODUCT_NUMBER", "left")
     unknown = F.lit(UNKNOWN_KEY).cast("long")
     return j.select(

@@ -62,6 +62,8 @@ def return_anomalies(spark: SparkSession, src: str) -> DataFrame:
     hdr = read_table(spark, src, "order_header").select("ORDER_NUMBER", parse_text_date("ORDER_DATE").alias("OD"))
     per_line = r.where(F.col("ORDER_DETAIL_CODE").isNotNull()).groupBy("ORDER_DETAIL_CODE").agg(
         F.sum("RETURN_QUANTITY").alias("_returned"))
+    # only returned lines matter: reduce the lines with a semi join before meeting the headers
+    lines = lines.join(per_line.select("ORDER_DETAIL_CODE"), "ORDER_DETAIL_CODE", "left_semi")
     line_info = lines.join(hdr, "ORDER_NUMBER", "left").join(per_line, "ORDER_DETAIL_CODE", "left").select(
         "ORDER_DETAIL_CODE", "QUANTITY", "OD", "_returned", F.lit(True).alias("_known"))
     j = r.join(line_info, "ORDER_DETAIL_CODE", "left")

@@ -12,7 +12,8 @@ OUTPUT_ROOT_CONF = "spark.dwforge.outputRoot"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dwforge") -> SparkSession:
-    """A session with the settings the jobs are tuned for: AQE with skew-join splitting, UTC
+    """A session with the settings the jobs are tuned for: AQE with skew-join splitting, runtime
+    bloom filters for selective joins, UTC
     session time, the RocksDB state store for streaming state and no web UI."""
     return (
         SparkSession.builder.master(master)
@@ -21,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
