@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwforge.llm.factorisation import quality_scores
 from dwforge.llm.packing import packed_documents
+from dwforge.llm.pieces import default_model, encoded_texts
 from dwforge.llm.pii import personal_data
 from dwforge.llm.repeats import repeated_passages
 from dwforge.llm.repetition import repetition_verdicts
@@ -49,6 +50,11 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
     return personal_data(table(spark, source, "documents"))
 
 
+def document_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """How each document is split into SentencePiece ids, and how close its next best segmentations are."""
+    return encoded_texts(table(spark, source, "documents"), default_model())
+
+
 def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Groups of embeddings linked by a high cosine, and each one's number of links."""
     return similar_vectors(table(spark, source, "embeddings"))
