@@ -135,19 +135,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS)
     prepared = rows.mapInArrow(prepare, f"doc_id {kind}, quality int, buckets array<int>, values array<float>, structure array<double>")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
+        held = list(batches)
         model = FactorisationMachine()
-        if table.num_rows:
-            table = table.sort_by([("doc_id", "ascending"), ("quality", "ascending")]).combine_chunks()
-            buckets, values = table.column("buckets").combine_chunks(), table.column("values").combine_chunks()
+        model.pairs[:] *= bool(held)
+        if held:
+            table = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("quality", "ascending")]).combine_chunks()
             labels = table.column("quality").to_numpy()
             if 0 < labels.mean() < 1:
+                buckets, values = table.column("buckets").combine_chunks(), table.column("values").combine_chunks()
                 row = np.repeat(np.arange(len(labels)), buckets.value_lengths().to_numpy())
                 model.fit((row, buckets.flatten().to_numpy(), values.flatten().to_numpy().astype(float), np.array(table.column("structure").to_pylist())), labels)
             else:
                 model.pairs[:] = 0
-        else:
-            model.pairs[:] = 0
         yield pa.RecordBatch.from_pydict({"weights": [w.ravel() for w in vars(model).values()]}, pa.schema([("weights", pa.list_(pa.float64()))]))
 
     model = FactorisationMachine()

@@ -222,7 +222,9 @@ class Segmenter:
         return b"".join(map(self.text.__getitem__, ids)).decode()[1:]
 
 
-segmenter = cache(Segmenter)
+@cache
+def segmenter(path: str) -> Segmenter:
+    return Segmenter(path)
 
 
 def encoded_texts(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
