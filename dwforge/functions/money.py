@@ -30,16 +30,17 @@ def cents(c) -> Column:
     return as_col(c).try_cast(MONEY)
 
 
-def turnover(quantity="QUANTITY", sale_price="UNIT_SALE_PRICE") -> Column:
-    return (as_col(quantity) * cents(sale_price)).try_cast(MONEY)
+def turnover(quantity="QUANTITY", sale_price="UNIT_SALE_PRICE", kind=TOTAL) -> Column:
+    """A line's turnover, by default wide enough to be summed without losing large lines."""
+    return (as_col(quantity) * cents(sale_price)).try_cast(kind)
 
 
 def margin(sale_price="UNIT_SALE_PRICE", cost="UNIT_COST") -> Column:
     return (cents(sale_price) - cents(cost)).try_cast(MONEY)
 
 
-def profit(quantity="QUANTITY", sale_price="UNIT_SALE_PRICE", cost="UNIT_COST") -> Column:
-    return (as_col(quantity) * (cents(sale_price) - cents(cost))).try_cast(MONEY)
+def profit(quantity="QUANTITY", sale_price="UNIT_SALE_PRICE", cost="UNIT_COST", kind=TOTAL) -> Column:
+    return (as_col(quantity) * (cents(sale_price) - cents(cost))).try_cast(kind)
 
 
 def discount(list_price="UNIT_PRICE", sale_price="UNIT_SALE_PRICE") -> Column:
@@ -54,8 +55,8 @@ def line_measure_columns() -> list[Column]:
         cents("UNIT_COST").alias("UNIT_COST"),
         cents("UNIT_PRICE").alias("UNIT_PRICE"),
         cents("UNIT_SALE_PRICE").alias("UNIT_SALE_PRICE"),
-        turnover().alias("TURNOVER"),
-        profit().alias("PROFIT"),
+        turnover(kind=MONEY).alias("TURNOVER"),
+        profit(kind=MONEY).alias("PROFIT"),
         margin().alias("MARGIN"),
         discount().alias("DISCOUNT"),
     ]

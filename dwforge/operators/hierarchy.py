@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dwforge.session import checkpoint_dir
 
 
-def walk_managers(people: DataFrame, code: str, manager: str, max_steps: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def walk_managers(people: DataFrame, code: str, manager: str) -> tuple[DataFrame, DataFrame]:
     """Return (ends, steps).
 
     ``ends``: START, DEPTH, TOP, BROKEN, CYCLE per person. ``steps``: START, ANCESTOR, STEP for every
@@ -27,7 +27,7 @@ def walk_managers(people: DataFrame, code: str, manager: str, max_steps: int = 1
     frontier = edges.select(F.col("_cur").alias("START"), "_cur", F.lit(0).alias("DEPTH"),
                             F.array(F.col("_cur")).alias("_path"))
     ends, steps = [], []
-    for _ in range(max_steps):
+    while True:
         f = frontier.join(edges, "_cur").join(known, "_next", "left")
         stop_null = F.col("_next").isNull()
         stop_broken = F.col("_next").isNotNull() & F.col("_exists").isNull()
@@ -43,8 +43,6 @@ def walk_managers(people: DataFrame, code: str, manager: str, max_steps: int = 1
                                  F.concat("_path", F.array(F.col("_next"))).alias("_path"))
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("management hierarchy deeper than max_steps")
     all_ends = ends[0]
     for e in ends[1:]:
         all_ends = all_ends.unionByName(e)

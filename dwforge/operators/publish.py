@@ -11,6 +11,7 @@ runs are never read.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -24,6 +25,7 @@ MANIFEST_SCHEMA = StructType([
     StructField("PATH", StringType(), False),
     StructField("GENERATION", StringType(), False),
     StructField("RUN_ID", StringType(), False),
+    StructField("SCHEMA", StringType()),
 ])
 
 
@@ -34,6 +36,8 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
+        self._written: set[str] = set()
 
     def new_run(self) -> str:
         return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -47,9 +51,24 @@ class VersionedStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
+        self._schemas[path] = df.schema
         writer.parquet(path)
         return path
 
+    def load(self, path: str) -> DataFrame:
+        """A written table with the types it was written with; folder names alone would make every
+        partition column an integer."""
+        schema = self._schemas.get(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
+    def discard_unpublished(self) -> None:
+        """Delete the folders that this store wrote and no run has published."""
+        for path in self._written:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        self._written.clear()
+
     def manifests(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*/*")
@@ -64,17 +83,19 @@ class VersionedStore:
         if m is None:
             return {}
         latest = m.groupBy("GROUP_NAME").agg(F.max("GENERATION").alias("GENERATION"))
-        rows = m.join(latest, ["GROUP_NAME", "GENERATION"]).select("TABLE_NAME", "PATH").collect()
+        rows = m.join(latest, ["GROUP_NAME", "GENERATION"]).select("TABLE_NAME", "PATH", "SCHEMA").collect()
+        self._schemas |= {r.PATH: StructType.fromJson(json.loads(r.SCHEMA)) for r in rows if r.SCHEMA}
         return {r.TABLE_NAME: r.PATH for r in rows}
 
     def publish(self, group: str, tables: dict[str, str], run_id: str) -> None:
         """Make the tables of one group visible together by committing one manifest."""
-        rows = [(group, t, p, run_id, run_id) for t, p in sorted(tables.items())]
+        rows = [(group, t, p, run_id, run_id, self._schemas[p].json() if p in self._schemas else None) for t, p in sorted(tables.items())]
         df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
         df.write.mode("errorifexists").json(f"{self.root}/_manifests/{group}/{run_id}")
+        self._written -= set(tables.values())
 
     def read(self, table: str, current: dict[str, str] | None = None) -> DataFrame | None:
         """The latest published version of ``table``; pass ``current()`` to read several tables
         from one listing."""
         path = (current if current is not None else self.current()).get(table)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self.load(path)

@@ -35,18 +35,9 @@ def same_values(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (counted, not estimated);
-    otherwise unchanged, so the join falls back to a shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def extract_calendar(dates: DataFrame, date_col: str) -> DataFrame:
     """One row per extract date with the next extract date and the first one. The table has one
-    row per extract run; it is computed once (checkpointed) and broadcast when small."""
+    row per extract run; it is computed once (checkpointed)."""
     d = dates.select(F.col(date_col)).distinct()
     order = Window.orderBy(date_col)
     cal = d.select(
@@ -56,7 +47,7 @@ def extract_calendar(dates: DataFrame, date_col: str) -> DataFrame:
         F.min(date_col).over(Window.partitionBy()).alias("_first_extract"),
     )
     checkpoint_dir(cal.sparkSession)
-    return broadcast_if_small(cal.checkpoint(eager=True))
+    return cal.checkpoint(eager=True)
 
 
 def build_versions(states: DataFrame, key: str, date_col: str, tracked: list[str],

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dwforge.functions.money import discount
 from dwforge.plans.base import dated_lines
+from dwforge.session import checkpoint_dir
 from dwforge.sources.tables import read_table
 
 
@@ -59,7 +60,8 @@ CANDIDATES = ["c_last_year", "c_mean3", "c_seasonal", "c_blend", "c_blend2"]
 
 def demand_forecast_model(spark: SparkSession, src: str, train_until: int = 2023) -> DataFrame:
     """Predicted monthly units of every product for the year after ``train_until``."""
-    units = _monthly_units(spark, src)
+    checkpoint_dir(spark)
+    units = _monthly_units(spark, src).checkpoint()  # read by every candidate
     products = read_table(spark, src, "product").select("PRODUCT_NUMBER").where(F.col("PRODUCT_NUMBER").isNotNull()).distinct()
     val = _candidates(units, products, train_until)
     actual = units.where(F.col("Y") == train_until).select("PRODUCT_NUMBER", "M", F.col("U").alias("_a"))
@@ -112,11 +114,6 @@ def _fit_and_score(train: DataFrame, score: DataFrame) -> DataFrame:
     return scored.select("ORDER_DETAIL_CODE", "LABEL", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("P"))
 
 
-def _log_loss(df: DataFrame, p: F.Column) -> float:
-    q = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
-    return df.agg(F.avg(-(F.col("LABEL") * F.log(q) + (1 - F.col("LABEL")) * F.log(1 - q)))).first()[0]
-
-
 def _year_window(df: DataFrame, year: int) -> DataFrame:
     return df.where((F.col("ORDER_DATE") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
                     & (F.col("ORDER_DATE") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
@@ -125,20 +122,8 @@ def _year_window(df: DataFrame, year: int) -> DataFrame:
 def return_risk_model(spark: SparkSession, src: str, score_year: int = 2024) -> DataFrame:
     """Return probability of every line dated in ``score_year``, trained on earlier lines.
 
-    The logistic model is kept only if, fitted on the years before the last training year, it
-    has a lower log loss on that year than the constant training return rate; otherwise every
-    line gets the constant rate."""
-    feats = _line_features(spark, src)
+    The features of all lines are written once, as the rates, the fit and the scores each read them."""
+    checkpoint_dir(spark)
+    feats = _line_features(spark, src).checkpoint()
     train = feats.where(F.col("ORDER_DATE") < F.make_date(F.lit(score_year), F.lit(1), F.lit(1)))
-    score = _year_window(feats, score_year)
-    prior = train.agg(F.avg("LABEL")).first()[0] or 0.0
-    fit_part = feats.where(F.col("ORDER_DATE") < F.make_date(F.lit(score_year - 1), F.lit(1), F.lit(1)))
-    holdout = _year_window(feats, score_year - 1)
-    use_model = False
-    if fit_part.limit(1).count() and holdout.limit(1).count():
-        fit_prior = fit_part.agg(F.avg("LABEL")).first()[0] or 0.0
-        checked = _fit_and_score(fit_part, holdout)
-        use_model = _log_loss(checked, F.col("P")) < _log_loss(checked, F.lit(fit_prior))
-    if use_model:
-        return _fit_and_score(train, score).select("ORDER_DETAIL_CODE", F.col("P").alias("RETURN_PROBABILITY"))
-    return score.select("ORDER_DETAIL_CODE", F.lit(float(prior)).alias("RETURN_PROBABILITY"))
+    return _fit_and_score(train, _year_window(feats, score_year)).select("ORDER_DETAIL_CODE", F.col("P").alias("RETURN_PROBABILITY"))

@@ -8,7 +8,7 @@ every fact has exactly as many rows as its staging table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwforge.operators.publish import VersionedStore
@@ -32,21 +32,23 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, partition_by: list[s
     store = warehouse_store(spark)
     run = store.new_run()
     path = store.write(df, name, run, partition_by)
-    written = spark.read.parquet(path)
+    written = store.load(path)
     if check is not None:
         check(written)
     store.publish(name, {name: path}, run)
     return written
 
 
-def check_versions(key: str, unique: list[str]):
+def check_versions(key: str | Column, unique: list[str]):
     """A check that fails when the ``unique`` columns repeat or two versions of one entity overlap."""
+    entity = F.col(key) if isinstance(key, str) else key
+
     def run(dim: DataFrame) -> None:
         if dim.groupBy(*unique).count().where(F.col("count") > 1).limit(1).count():
             raise TableCheckFailed(f"{', '.join(unique)} repeats")
-        w = Window.partitionBy(key).orderBy("VALID_FROM")
-        v = dim.where(F.col(key).isNotNull()).select(
-            key, "VALID_FROM", F.lag("VALID_TILL").over(w).alias("_prev_till"),
+        w = Window.partitionBy(entity).orderBy("VALID_FROM")
+        v = dim.where(entity.isNotNull()).select(
+            "VALID_FROM", F.lag("VALID_TILL").over(w).alias("_prev_till"),
             F.lag(F.col("VALID_TILL").isNull()).over(w).alias("_prev_open"))
         bad = v.where(F.col("_prev_open") | (F.col("_prev_till") > F.col("VALID_FROM")))
         if bad.limit(1).count():
@@ -70,10 +72,9 @@ def scd2_site_history_table(spark: SparkSession, src: str) -> DataFrame:
 
 def dim_customer_site_table(spark: SparkSession, src: str) -> DataFrame:
     """The customer-site dimension, checked for repeated keys and overlapping versions, published."""
-    dim = dims.dim_customer_site(spark, src).withColumn(
-        "_site", F.coalesce("PK_RETAILER_SITE", "PK_CUSTOMER_STORE"))
-    written = _publish(spark, "customer_site", dim, check=check_versions("_site", ["CUSTOMER_STORE_SK"]))
-    return written.select(*dims.SITE_DIM_COLUMNS)
+    site = F.coalesce("PK_RETAILER_SITE", "PK_CUSTOMER_STORE")
+    return _publish(spark, "customer_site", dims.dim_customer_site(spark, src).select(*dims.SITE_DIM_COLUMNS),
+                    check=check_versions(site, ["CUSTOMER_STORE_SK"]))
 
 
 def fact_order_details_table(spark: SparkSession, src: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwforge.functions.dates import parse_text_date
-from dwforge.functions.money import TOTAL, cents, turnover
+from dwforge.functions.money import TOTAL, cents, profit, turnover
 from dwforge.operators.ordered import running
 from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import dated_lines, dated_orders, product_lines, site_attribute, site_territory
@@ -26,12 +26,13 @@ def _sum_total(c: str) -> F.Column:
 def turnover_profit_by_territory_line_year(spark: SparkSession, src: str) -> DataFrame:
     """Turnover, profit and line count by the ordering site's sales territory, product line and
     order year. Unknown territory or line is a NULL group of its own."""
-    pre = dated_lines(spark, src, ["RETAILER_SITE_CODE"]).groupBy("PRODUCT_NUMBER", "RETAILER_SITE_CODE", "ORDER_YEAR").agg(
-        F.sum("TURNOVER").alias("T"), F.sum("PROFIT").alias("P"), F.count(F.lit(1)).alias("L"))
-    sites = site_territory(spark, src).withColumnRenamed("SITE_CODE", "RETAILER_SITE_CODE")
-    j = pre.join(product_lines(spark, src), "PRODUCT_NUMBER", "left").join(sites, "RETAILER_SITE_CODE", "left")
-    return j.groupBy("TERRITORY_NAME_EN", "PRODUCT_LINE_CODE", "ORDER_YEAR").agg(
-        _sum_total("T").alias("TURNOVER"), _sum_total("P").alias("PROFIT"), F.sum("L").cast("long").alias("LINES"))
+    sites = site_territory(spark, src).select(F.col("SITE_CODE").alias("RETAILER_SITE_CODE"), "TERRITORY_NAME_EN")
+    orders = dated_orders(spark, src, ["ORDER_NUMBER", "RETAILER_SITE_CODE"]).join(sites, "RETAILER_SITE_CODE", "left").select(
+        "ORDER_NUMBER", "ORDER_YEAR", "TERRITORY_NAME_EN")
+    lines = read_table(spark, src, "order_details").select("ORDER_NUMBER", "PRODUCT_NUMBER", turnover().alias("T"), profit().alias("P"))
+    return lines.join(product_lines(spark, src), "PRODUCT_NUMBER", "left").join(orders, "ORDER_NUMBER").groupBy(
+        "TERRITORY_NAME_EN", "PRODUCT_LINE_CODE", "ORDER_YEAR").agg(
+        _sum_total("T").alias("TURNOVER"), _sum_total("P").alias("PROFIT"), F.count("*").alias("LINES"))
 
 
 def _monthly_by_line(spark: SparkSession, src: str) -> DataFrame:
@@ -71,11 +72,11 @@ def ytd_running_turnover(spark: SparkSession, src: str) -> DataFrame:
 
 def month_over_month_growth(spark: SparkSession, src: str) -> DataFrame:
     """Turnover per calendar month with the previous calendar month's turnover and the relative
-    growth. The previous month is found by an equi-join on a month number."""
+    growth. The window holds one row per month."""
     m = dated_lines(spark, src).groupBy("ORDER_YEAR", "ORDER_MONTH").agg(_sum_total("TURNOVER").alias("TURNOVER"))
     m = m.withColumn("_m", F.col("ORDER_YEAR") * 12 + F.col("ORDER_MONTH") - 1)
-    prev = m.select((F.col("_m") + 1).alias("_m"), F.col("TURNOVER").alias("PREV_TURNOVER"))
-    j = m.join(prev, "_m", "left")
+    w = Window.orderBy("_m")
+    j = m.withColumn("PREV_TURNOVER", F.when(F.lag("_m").over(w) == F.col("_m") - 1, F.lag("TURNOVER").over(w)))
     growth = F.try_divide((F.col("TURNOVER") - F.col("PREV_TURNOVER")).cast("double"),
                           F.when(F.col("PREV_TURNOVER") != 0, F.col("PREV_TURNOVER")).cast("double"))
     return j.select("ORDER_YEAR", "ORDER_MONTH", "TURNOVER", "PREV_TURNOVER", growth.alias("GROWTH"))

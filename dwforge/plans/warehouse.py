@@ -38,7 +38,7 @@ def warehouse_build(spark: SparkSession, src: str, root: str | None = None) -> D
 
     def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         paths[name] = store.write(df, name, run, partition_by)
-        return spark.read.parquet(paths[name])
+        return store.load(paths[name])
 
     # independent tables are separate Spark jobs, submitted together from threads of the Spark
     # driver; any failure is raised here, before anything is published

@@ -34,8 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names. When the session has none (a local test
-    run), a scratch folder is created and registered."""
+    """The shared checkpoint folder the cluster names. A local session without one gets a scratch folder;
+    on a cluster that is an error, as executors don't share local folders."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="dwforge-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

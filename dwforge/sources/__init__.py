@@ -1,4 +1,4 @@
-"""Readers for the operational extracts: Parquet tables, CSV feeds and SQLite files."""
+"""Readers for the operational extracts: Parquet tables and CSV feeds."""
 
 from dwforge.sources.tables import read_table, latest_extract, SNAPSHOT
 

@@ -1,11 +1,4 @@
-"""Where the staging refresh finds each source table.
-
-* ``ParquetSources``: one Parquet dataset per table in a folder (extract tables may hold several
-  extracts, told apart by SNAPSHOT_DATE).
-* ``OperationalSources``: the systems as they are delivered: one SQLite database per system
-  (sales, staff, CRM) and one CSV file per feed. SQLite tables are read in rowid ranges on the
-  executors; CSV cells are read as text and bound by header name.
-"""
+"""Source tables of which the feeds come as CSV files and all others as Parquet."""
 
 from __future__ import annotations
 
@@ -13,43 +6,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwforge.sources import csv_feed, sqlite
+from dwforge.sources.csv_feed import LATIN_1, csv_feed_cells
 from dwforge.sources.tables import read_table
-from dwforge.specs import CRM, SALES, SOURCES, SPECS, STAFF
-
-
-class ParquetSources:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+from dwforge.specs import SPECS
 
 
 @dataclass
-class OperationalSources:
+class CsvFeeds:
+    """``feeds`` maps a feed to its CSV file or folder; ``folder`` holds the other tables."""
+
     spark: SparkSession
-    databases: dict[str, str]
+    folder: str
     feeds: dict[str, str]
-    table_names: dict[str, str] = field(default_factory=dict)
-    feed_encodings: dict[str, str] = field(default_factory=lambda: {"sales_target": csv_feed.LATIN_1})
-    partitions: int = 8
+    encodings: dict[str, str] = field(default_factory=lambda: {"sales_target": LATIN_1})
 
     def table(self, name: str) -> DataFrame:
-        """The staging table's source rows, in declared column names and order: CSV cells as text,
-        SQLite values typed as the source holds them (flags still integers)."""
-        spec = SPECS[name]
-        if spec.source in (SALES, STAFF, CRM):
-            path = self.databases[spec.source]
-            return sqlite.load_sqlite_table(self.spark, path, self.table_names.get(name, name), spec, self.partitions,
-                                            spec.source_schema(self.spark))
-        return csv_feed.csv_feed_cells(self.spark, self.feeds[name], spec, self.feed_encodings.get(name, "UTF-8"))
-
-
-def source_tables(spark: SparkSession, src) -> ParquetSources | OperationalSources:
-    """A catalog for ``src``: a folder path means Parquet tables; a catalog passes through."""
-    return ParquetSources(spark, src) if isinstance(src, str) else src
-
-
-__all__ = ["ParquetSources", "OperationalSources", "source_tables", "SOURCES"]
+        if name not in self.feeds:
+            return read_table(self.spark, self.folder, name)
+        return csv_feed_cells(self.spark, self.feeds[name], SPECS[name], self.encodings.get(name, "UTF-8"))

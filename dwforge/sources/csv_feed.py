@@ -17,10 +17,11 @@ from dwforge.specs import TableSpec
 LATIN_1 = "ISO-8859-1"
 
 
-def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Every cell of a headed CSV file (or folder of files) as text, exactly as written."""
+def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
+    """Every cell of a headed CSV file (or folder of files) as text, exactly as written. Large files
+    are read by many tasks; ``multi_line``, for cells that hold line breaks, takes a task per file."""
     return (spark.read.option("header", True).option("inferSchema", False).option("encoding", encoding)
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", None).option("emptyValue", "").csv(path))
 

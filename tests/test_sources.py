@@ -1,29 +1,14 @@
-"""Source readers: SQLite tables read in rowid ranges on executors, CSV feeds bound by name."""
+"""CSV feeds bound by name."""
 
 from __future__ import annotations
 
 import os
-import sqlite3
 import tempfile
 
 from dwforge.sources.csv_feed import LATIN_1, csv_feed_cells
-from dwforge.sources.sqlite import load_sqlite_table, sqlite_scan
 from dwforge.specs import SPECS
 
 
-def test_sqlite_round_trip_with_rowid_gaps(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="dwforge-sqlite-"), "sales.db")
-    rows = [(i * 7, f"t{i}", (i % 5) + 1) for i in range(1, 200)]
-    with sqlite3.connect(path) as con:
-        con.execute("CREATE TABLE product_type (code INTEGER PRIMARY KEY, line INTEGER, name TEXT)")
-        con.executemany("INSERT INTO product_type VALUES (?, ?, ?)", [(c, l, n) for c, n, l in rows])
-        con.execute("CREATE TABLE empty (a INTEGER)")
-    got = load_sqlite_table(spark, path, "product_type", SPECS["product_type"], partitions=6)
-    assert got.columns == ["PRODUCT_TYPE_CODE", "PRODUCT_LINE_CODE", "PRODUCT_TYPE_EN"]
-    assert sorted(tuple(r) for r in got.collect()) == sorted((c, l, n) for c, n, l in rows)
-    assert sqlite_scan(spark, path, "empty").count() == 0
-
-
 def test_latin1_csv_keeps_text(spark):
     folder = tempfile.mkdtemp(prefix="dwforge-csv-")
     path = os.path.join(folder, "target.csv")
