@@ -1,17 +1,18 @@
 """Exact repeated passages: every byte of a long string that occurs twice in the corpus.
 
 The corpus is parsed into phrases at positions that a rolling hash of the text itself triggers, so
-equal passages are parsed alike wherever they stand. Phrases that occur again as a whole are settled
-by counting; only the distinct phrases at the edge of a repeat are looked at string by string.
+equal passages are parsed alike wherever they stand. This leaves a dictionary of distinct phrases and
+the parse, which tells where each one stands. Neighbouring phrases overlap by all but one byte of a
+string, so every string lies whole in one phrase. The suffix order of the dictionary, sorted as deep as
+a string is long, is therefore that of the corpus, and the parse adds how often each phrase occurs.
+Strings with the same trigger are ordered in the same task; no two others can be equal.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -124,32 +125,62 @@ def parse(docs: DataFrame) -> DataFrame:
         run, "k1 long, k2 long, start int, n int, trigger long, whole long, again boolean")
 
 
-def runs(positions: list[int]) -> Iterator[tuple[int, int]]:
-    """First and last of each run of consecutive numbers in the sorted ``positions``."""
-    for _, group in groupby(enumerate(positions), lambda x: x[1] - x[0]):
-        found = [p for _, p in group]
-        yield found[0], found[-1]
-
-
-def compare(rows: Iterator[dict]) -> Iterator[dict]:
-    """Finds the strings of LENGTH bytes that phrases share. ``rows`` come sorted by trigger and
-    part; only one such group is held at a time. Yields the spans of bytes found repeated; of a
-    trigger that is split over several parts also the digest of each distinct string, with one
-    place, as other parts may hold it too."""
-    for (_, parts, _), group in groupby(rows, lambda r: (r["trigger"], r["parts"], r["part"])):
-        held = list(group)
-        strings = [[r["bytes"][i : i + LENGTH] for i in range(r["n"])] for r in held]
-        times = Counter(x for each in strings for x in each)
-        for r, each in zip(held, strings):
-            if r["alone"]:
-                for a, b in runs([i for i, x in enumerate(each) if times[x] > 1]):
-                    yield {"k1": r["k1"], "k2": r["k2"], "start": r["start"] + a, "stop": r["start"] + b + LENGTH, "digest": None}
-        if parts > 1:
-            for r, each in zip(held, strings):
-                for i, x in enumerate(each):
-                    if times.pop(x, 0):
-                        yield {"k1": r["k1"], "k2": r["k2"], "start": r["start"] + i, "stop": r["start"] + i + LENGTH,
-                               "digest": xxhash.xxh3_128_digest(x)}
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """The place of every string of ``length`` bytes (8 at least) in the suffix order of ``data``, which
+    is sorted no deeper than that; equal strings share their place. Doubles sorted prefixes."""
+    rank = np.zeros(len(data) - 7, np.uint64)
+    for i in range(8):
+        rank = rank << np.uint64(8) | data[i : len(data) - 7 + i]
+    rank, size = np.unique(rank, return_inverse=True)[1], 8
+    while size < length:
+        step = min(size, length - size)
+        rank = np.unique(rank[:-step] * len(data) + rank[step:], return_inverse=True)[1]
+        size += step
+    return rank
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by trigger and part, in tables of about BATCH_BYTES that split no such group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        table = pa.Table.from_batches(held)
+        if table.nbytes > BATCH_BYTES:
+            trigger, part = table.column("trigger").to_numpy(), table.column("part").to_numpy()
+            new = np.flatnonzero((trigger[1:] != trigger[:-1]) | (part[1:] != part[:-1])) + 1
+            if len(new):
+                yield table.slice(0, new[-1])
+                held = table.slice(new[-1]).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def shared_strings(phrases: pa.Table) -> pa.RecordBatch:
+    """Finds the strings of LENGTH bytes that phrases of the dictionary share, as neighbours in their
+    suffix order. Returns the spans of bytes found repeated; of a trigger that is split over several
+    parts also the digest of each distinct string, with one place, as other parts may hold it too."""
+    texts = phrases.column("bytes").to_pylist()
+    whole = b"".join(texts)
+    rank = suffix_ranks(np.frombuffer(whole, np.uint8), LENGTH)
+    k1, k2, start, n, parts = (phrases.column(c).to_numpy() for c in ("k1", "k2", "start", "n", "parts"))
+    of = np.repeat(np.arange(len(n)), n)
+    inner = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+    at = np.repeat(np.cumsum([0, *map(len, texts[:-1])]), n) + inner
+    rank = rank[at]
+
+    found = np.flatnonzero((np.bincount(rank)[rank] > 1) & phrases.column("alone").to_numpy()[of])
+    edge = (np.diff(found) > 1) | (np.diff(of[found]) > 0)
+    first, last = found[np.r_[True, edge][: len(found)]], found[np.r_[edge, True][: len(found)]]
+    split = np.flatnonzero(parts[of] > 1)
+    split = split[np.unique(rank[split], return_index=True)[1]]
+    digests = [xxhash.xxh3_128_digest(whole[i : i + LENGTH]) for i in at[split].tolist()]
+
+    first, last = np.r_[first, split], np.r_[last, split]
+    row = of[first]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(k1[row]), pa.array(k2[row]), pa.array(start[row] + inner[first], pa.int32()),
+         pa.array(start[row] + inner[last] + LENGTH, pa.int32()), pa.array([None] * (len(row) - len(split)) + digests, pa.binary())],
+        ["k1", "k2", "start", "stop", "digest"])
 
 
 def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
@@ -178,14 +209,7 @@ def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
         "k1", "k2", "edge.*", F.expr(f"substring(bytes, edge.start + 1, edge.n + {LENGTH - 1})").alias("bytes"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("k1", pa.int64()), ("k2", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("digest", pa.binary())])
-        found = []
-        for row in compare(r for b in batches for r in b.to_pylist()):
-            found.append(row)
-            if len(found) == 10_000:
-                yield pa.RecordBatch.from_pylist(found, schema)
-                found = []
-        yield pa.RecordBatch.from_pylist(found, schema)
+        yield from map(shared_strings, whole_groups(b for b in batches if b.num_rows))
 
     order = ["trigger", "parts", "part"]
     settled = written(
