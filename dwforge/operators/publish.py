@@ -46,8 +46,11 @@ class VersionedStore:
         return f"{self.root}/data/{table}/{run_id}"
 
     def write(self, df: DataFrame, table: str, run_id: str, partition_by: list[str] | None = None) -> str:
-        """Write a table of an unpublished run; returns its path."""
+        """Write a table of an unpublished run; returns its path. Rows are first gathered by folder, so
+        that a folder gets few files, and a large one several of a fitting size."""
         path = self.table_path(table, run_id)
+        if partition_by:
+            df = df.hint("rebalance", *map(F.col, partition_by))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -9,6 +9,7 @@ versioned dimension has one unknown row with key -1 that facts point at when no
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,12 +81,20 @@ def merge_site_twins(spark: SparkSession, src: str) -> DataFrame:
     return m.select("SITE_CODE", *SITE_TRACKED, "RETAILER_CODE", "PK_RETAILER_SITE", "PK_CUSTOMER_STORE")
 
 
+def extract_dates(spark: SparkSession, src: str, *tables: str) -> DataFrame:
+    """The dates on which any of the tables was extracted."""
+    dates = [read_table(spark, src, t).select(SNAPSHOT).distinct() for t in tables]
+    return reduce(DataFrame.union, dates)
+
+
+def dated_before(rows: DataFrame, before: dt.date | None) -> DataFrame:
+    return rows if before is None else rows.where(F.col(SNAPSHOT) < F.lit(before))
+
+
 def site_versions(spark: SparkSession, src: str, before: dt.date | None = None) -> DataFrame:
     """Type 2 versions of the merged sites over all extracts (or those dated before ``before``)."""
-    states = site_states(spark, src)
-    if before is not None:
-        states = states.where(F.col(SNAPSHOT) < F.lit(before))
-    return build_versions(states, "SITE_CODE", SNAPSHOT, SITE_TRACKED, SITE_CARRIED)
+    return build_versions(dated_before(site_states(spark, src), before), "SITE_CODE", SNAPSHOT, SITE_TRACKED, SITE_CARRIED,
+                          dated_before(extract_dates(spark, src, "retailer_site", "customer_store"), before))
 
 
 def scd2_site_history(spark: SparkSession, src: str) -> DataFrame:
@@ -173,20 +182,37 @@ def merge_employee_twins(spark: SparkSession, src: str) -> DataFrame:
         "PK_SALES_STAFF", "PK_SALES_REPRESENTATIVE")
 
 
-def rep_versions(spark: SparkSession, src: str) -> DataFrame:
-    """Type 2 versions of merged employees with their surrogate key."""
-    s = employee_states(spark, src).select(
+def rep_states(spark: SparkSession, src: str) -> DataFrame:
+    """Merged employees per extract date with the columns that the representative dimension tracks."""
+    return employee_states(spark, src).select(
         "EMPLOYEE_CODE", SNAPSHOT, *[c for c in EMPLOYEE_TEXT if c != "DATE_HIRED"],
         parse_text_date("DATE_HIRED").alias("DATE_HIRED"),
         F.col("SALES_OFFICE_CODE").cast("string").alias("SALES_OFFICE_CODE"), "MANAGER_CODE",
         F.col("SALES_BRANCH_CODE").cast("string").alias("PK_SALES_BRANCH"))
-    v = build_versions(s, "EMPLOYEE_CODE", SNAPSHOT, REP_TRACKED)
+
+
+def rep_versions(spark: SparkSession, src: str, before: dt.date | None = None) -> DataFrame:
+    """Type 2 versions of merged employees with their surrogate key, over all extracts (or those
+    dated before ``before``)."""
+    v = build_versions(dated_before(rep_states(spark, src), before), "EMPLOYEE_CODE", SNAPSHOT, REP_TRACKED,
+                       dates=dated_before(extract_dates(spark, src, "sales_staff", "sales_representative"), before))
     return number_versions(v, "EMPLOYEE_CODE", "SALES_REPRESENTATIVE_SK")
 
 
+def apply_rep_extract(spark: SparkSession, src: str, previous: DataFrame, as_of: dt.date) -> DataFrame:
+    """Apply the staff extracts dated ``as_of`` to previous representative versions."""
+    extract = rep_states(spark, src).where(F.col(SNAPSHOT) == F.lit(as_of)).drop(SNAPSHOT)
+    return apply_extract(previous, extract, "EMPLOYEE_CODE", "SALES_REPRESENTATIVE_SK", REP_TRACKED, [], as_of)
+
+
 def dim_sales_representative(spark: SparkSession, src: str) -> DataFrame:
     """Versioned sales-representative dimension with the unknown row -1."""
-    v = rep_versions(spark, src).withColumn("PK_SALES_OFFICE", F.col("SALES_OFFICE_CODE")).select(*REP_DIM_COLUMNS)
+    return rep_dimension(spark, rep_versions(spark, src))
+
+
+def rep_dimension(spark: SparkSession, versions: DataFrame) -> DataFrame:
+    """Dimension columns for keyed representative versions, and the unknown row."""
+    v = versions.withColumn("PK_SALES_OFFICE", F.col("SALES_OFFICE_CODE")).select(*REP_DIM_COLUMNS)
     unknown = spark.range(1).select(
         F.lit(-1).cast("long").alias("SALES_REPRESENTATIVE_SK"), F.lit(None).cast("long").alias("EMPLOYEE_CODE"),
         *[F.lit(None).cast("string").alias(c) for c in EMPLOYEE_TEXT if c != "DATE_HIRED"],
@@ -221,18 +247,24 @@ def dim_sales_branch(spark: SparkSession, src: str) -> DataFrame:
 
 def dim_customer_contact(spark: SparkSession, src: str) -> DataFrame:
     """Contact dimension. No contact table is extracted; contacts are the RETAILER_CONTACT_CODE
-    values named on orders, each pointing at the current version of the site of its latest order
-    (a new site version therefore shows up as a new contact version on the next build)."""
+    values named on orders, each at the site of its latest order. A contact has a version for every
+    version of its site, with the same validity; one whose site is unknown has a single version."""
     h = read_table(spark, src, "order_header").select("RETAILER_CONTACT_CODE", "RETAILER_SITE_CODE",
                                                       parse_text_date("ORDER_DATE").alias("D"), "ORDER_NUMBER")
     latest = h.where(F.col("RETAILER_CONTACT_CODE").isNotNull()).groupBy("RETAILER_CONTACT_CODE").agg(
         F.max_by("RETAILER_SITE_CODE", F.struct(F.col("D"), F.col("ORDER_NUMBER"))).alias("SITE_CODE"))
-    current = site_version_keys(spark, src).where(F.col("VALID_TILL").isNull()).select("SITE_CODE", "CUSTOMER_STORE_SK")
-    c = latest.join(current, "SITE_CODE", "left").select(
+    return contact_versions(latest, site_version_keys(spark, src))
+
+
+def contact_versions(contacts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Contacts (RETAILER_CONTACT_CODE, SITE_CODE) versioned along with their sites' versions."""
+    versions = sites.select("SITE_CODE", "CUSTOMER_STORE_SK", "VALID_FROM", "VALID_TILL")
+    c = contacts.join(versions, "SITE_CODE", "left").select(
         F.col("RETAILER_CONTACT_CODE").alias("CUSTOMER_CONTACT_CODE"),
-        F.coalesce("CUSTOMER_STORE_SK", F.lit(-1)).cast("long").alias("CUSTOMER_STORE_SK"))
-    return c.select(F.col("CUSTOMER_CONTACT_CODE").alias("CUSTOMER_CONTACT_SK"), "CUSTOMER_STORE_SK", "CUSTOMER_CONTACT_CODE",
-                    F.lit(OPEN_FROM).alias("VALID_FROM"), F.lit(None).cast(DateType()).alias("VALID_TILL"))
+        F.coalesce("CUSTOMER_STORE_SK", F.lit(-1)).cast("long").alias("CUSTOMER_STORE_SK"),
+        F.coalesce("VALID_FROM", F.lit(OPEN_FROM)).alias("VALID_FROM"), "VALID_TILL")
+    return number_versions(c, "CUSTOMER_CONTACT_CODE", "CUSTOMER_CONTACT_SK").select(
+        "CUSTOMER_CONTACT_SK", "CUSTOMER_STORE_SK", "CUSTOMER_CONTACT_CODE", "VALID_FROM", "VALID_TILL")
 
 
 def dim_product(spark: SparkSession, src: str) -> DataFrame:

@@ -63,7 +63,9 @@ def fact_order_details(spark: SparkSession, src: str, site_dim: DataFrame | None
             rep_dim = rep_f.result() if rep_f is not None else rep_dim
     h = keyed_headers(spark, src, site_dim, rep_dim).withColumn("_h", F.lit(True))
     lines = read_table(spark, src, "order_details")
-    j = lines.join(h, "ORDER_NUMBER", "left")
+    # lines without an order number match nothing; in the join they would all meet in one task
+    j = lines.where(F.col("ORDER_NUMBER").isNotNull()).join(h, "ORDER_NUMBER", "left").unionByName(
+        lines.where(F.col("ORDER_NUMBER").isNull()), allowMissingColumns=True)
     unknown = F.lit(UNKNOWN_KEY).cast("long")
     return j.select(
         F.col("ORDER_DETAIL_CODE").alias("ORDER_CODE"), "PRODUCT_NUMBER", "RETAILER_NAME",

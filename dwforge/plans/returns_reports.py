@@ -13,15 +13,15 @@ from dwforge.sources.tables import read_table
 
 def return_rate_by_product(spark: SparkSession, src: str) -> DataFrame:
     """Units sold (lines with a product and a positive quantity), units returned against those
-    lines (every return counts) and the return rate per product. Returns are summed per line
-    first, so the join to lines is one-to-one."""
+    lines (every return counts) and the return rate per product. Sold units need no join; only
+    returned lines meet their returns, which are summed per line first."""
     lines = read_table(spark, src, "order_details").where(
         F.col("PRODUCT_NUMBER").isNotNull() & (F.col("QUANTITY") > 0)).select("ORDER_DETAIL_CODE", "PRODUCT_NUMBER", "QUANTITY")
     per_line = read_table(spark, src, "returned_item").where(F.col("ORDER_DETAIL_CODE").isNotNull()).groupBy(
         "ORDER_DETAIL_CODE").agg(F.sum("RETURN_QUANTITY").alias("_r"))
-    j = lines.join(per_line, "ORDER_DETAIL_CODE", "left")
-    g = j.groupBy("PRODUCT_NUMBER").agg(F.sum("QUANTITY").alias("SOLD_UNITS"),
-                                        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("RETURNED_UNITS"))
+    returned = lines.join(per_line, "ORDER_DETAIL_CODE").groupBy("PRODUCT_NUMBER").agg(F.sum("_r").alias("_r"))
+    g = lines.groupBy("PRODUCT_NUMBER").agg(F.sum("QUANTITY").alias("SOLD_UNITS")).join(returned, "PRODUCT_NUMBER", "left").select(
+        "PRODUCT_NUMBER", "SOLD_UNITS", F.coalesce("_r", F.lit(0)).cast("long").alias("RETURNED_UNITS"))
     return g.select("PRODUCT_NUMBER", F.col("SOLD_UNITS").cast("long"), "RETURNED_UNITS",
                     (F.col("RETURNED_UNITS") / F.col("SOLD_UNITS")).cast("double").alias("RETURN_RATE"))
 

@@ -1,4 +1,5 @@
-"""Building the star schema in one job, and applying a new site extract incrementally.
+"""Building the star schema in one job, checking its constraints, and applying new extracts to the site
+and representative dimensions.
 
 ``warehouse_build`` writes the dimensions first, reads them back and builds the facts from the
 written dimensions (so each dimension is computed once and the facts' plans stay short), checks
@@ -9,16 +10,19 @@ one manifest only when the build is complete. Facts are partitioned by year.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwforge.operators import checks
 from dwforge.operators.publish import VersionedStore
 from dwforge.plans import dimensions as dims
 from dwforge.plans import facts
 from dwforge.session import new_run_dir, output_root
-from dwforge.sources.tables import SNAPSHOT, read_table
+from dwforge.sources.tables import SNAPSHOT
 
 
 class UnresolvedKeys(RuntimeError):
@@ -89,17 +93,66 @@ def warehouse_apply_snapshot(spark: SparkSession, src: str, root: str | None = N
     """Build the site dimension from all extracts but the newest, write it, then apply the newest
     extract to the written state: changed and vanished versions close, new versions open with keys
     above the previous maximum, other keys never change. The result equals a full build."""
-    store = VersionedStore(spark, root or new_run_dir(spark, "warehouse"))
-    rs = read_table(spark, src, "retailer_site").select(SNAPSHOT)
-    cs = read_table(spark, src, "customer_store").select(SNAPSHOT)
-    newest: dt.date = rs.unionByName(cs).agg(F.max(SNAPSHOT)).first()[0]
-    run = store.new_run()
-    prev_path = store.write(dims.site_dimension_state(spark, src, before=newest), "customer_site_state", run)
-    store.publish("customer_site_state", {"customer_site_state": prev_path}, run)
-    previous = spark.read.parquet(prev_path)
-    applied = dims.apply_site_extract(spark, src, previous, newest)
-    run2 = store.new_run()
-    new_path = store.write(applied, "customer_site_state", run2)
-    store.publish("customer_site_state", {"customer_site_state": new_path}, run2)
-    state = spark.read.parquet(new_path)
+    state = _apply_newest(spark, src, root, "customer_site_state", ["retailer_site", "customer_store"],
+                          dims.site_dimension_state, dims.apply_site_extract)
     return dims.with_unknown_site(spark, dims.site_dimension_rows(spark, src, state))
+
+
+def warehouse_apply_staff_snapshot(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
+    """The same for sales representatives and the extracts of the two staff systems."""
+    state = _apply_newest(spark, src, root, "sales_representative_state", ["sales_staff", "sales_representative"],
+                          dims.rep_versions, dims.apply_rep_extract)
+    return dims.rep_dimension(spark, state)
+
+
+def _apply_newest(spark: SparkSession, src: str, root: str | None, name: str, tables: list[str],
+                  build: Callable[..., DataFrame], apply: Callable[..., DataFrame]) -> DataFrame:
+    """Publish a dimension's state before the newest extract of ``tables``, then the state after it."""
+    store = VersionedStore(spark, root or new_run_dir(spark, "warehouse"))
+    newest: dt.date = dims.extract_dates(spark, src, *tables).agg(F.max(SNAPSHOT)).first()[0]
+
+    def put(state: DataFrame) -> DataFrame:
+        run = store.new_run()
+        path = store.write(state, name, run)
+        store.publish(name, {name: path}, run)
+        return store.load(path)
+
+    return put(apply(spark, src, put(build(spark, src, newest)), newest))
+
+
+#: Each warehouse table's key, its required columns, and its references to other tables.
+KEYS = {"customer_site": "CUSTOMER_STORE_SK", "sales_representative": "SALES_REPRESENTATIVE_SK", "product": "PRODUCT_NUMBER",
+        "date": "FULL_DATE", "order_details": "ORDER_CODE", "returned_item": "RETURN_CODE"}
+REQUIRED = {"customer_site": ["VALID_FROM"], "sales_representative": ["VALID_FROM"],
+            "order_details": ["PRODUCT_NUMBER", "ORDER_DATE", "QUANTITY", "TURNOVER"],
+            "returned_item": ["PRODUCT_NUMBER", "RETURN_DATE", "RETURN_QUANTITY"]}
+REFERENCES = [
+    ("order_details", "CUSTOMER_STORE_SK", "customer_site"), ("order_details", "SALES_REPRESENTATIVE_SK", "sales_representative"),
+    ("order_details", "PRODUCT_NUMBER", "product"), ("order_details", "ORDER_DATE", "date"),
+    ("returned_item", "CUSTOMER_STORE_SK", "customer_site"), ("returned_item", "SALES_REPRESENTATIVE_SK", "sales_representative"),
+    ("returned_item", "PRODUCT_NUMBER", "product"), ("returned_item", "RETURN_DATE", "date"),
+    ("sales_target", "SALES_REPRESENTATIVE", "sales_representative"), ("sales_target", "PRODUCT_NUMBER", "product"),
+    ("product_forecast", "PRODUCT_NUMBER", "product"), ("inventory_levels", "PRODUCT_NUMBER", "product")]
+
+
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """TABLE_NAME, COLUMN_NAME, RULE and VIOLATIONS for every constraint of the warehouse, zero
+    included. ``key`` counts key values that are NULL or repeat, ``required`` NULLs, and
+    ``references T`` the rows whose value is not in table T."""
+    found = [
+        checks.duplicate_or_null_keys(tables[t], [key], t).agg(F.count("*").alias("VIOLATIONS")).select(
+            F.lit(t).alias("TABLE_NAME"), F.lit(key).alias("COLUMN_NAME"), F.lit("key").alias("RULE"), "VIOLATIONS")
+        for t, key in KEYS.items()]
+    found += [checks.null_counts(tables[t], columns, t).select("TABLE_NAME", "COLUMN_NAME", F.lit("required"), "N")
+              for t, columns in REQUIRED.items()]
+    found += [checks.orphan_summary(tables[t], t, column, tables[other], other, KEYS[other]).select(
+        F.lit(t), F.lit(column), F.lit(f"references {other}"), "ORPHAN_ROWS") for t, column, other in REFERENCES]
+    return reduce(DataFrame.union, found)
+
+
+def warehouse_constraints(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
+    """Build the warehouse and report how often its stored tables break each declared constraint."""
+    root = root or new_run_dir(spark, "warehouse")
+    warehouse_build(spark, src, root)
+    store = VersionedStore(spark, root)
+    return constraint_violations({name: store.load(path) for name, path in store.current().items()})

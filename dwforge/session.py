@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 OUTPUT_ROOT_CONF = "spark.dwforge.outputRoot"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dwforge") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "dwforge") -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE with skew-join splitting, runtime
-    bloom filters for selective joins, UTC
-    session time, the RocksDB state store for streaming state and no web UI."""
+    bloom filters for selective joins, UTC session time, the RocksDB state store for streaming state
+    and no web UI. The number of shuffle partitions is the cluster's own unless given."""
+    builder = SparkSession.builder
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
