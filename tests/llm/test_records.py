@@ -145,6 +145,33 @@ def test_similar_vectors(spark, block):
         assert (r.n_links, r.component_id) == want.get(r.vec_id, (0, r.vec_id)) and r.kept == (r.vec_id == r.component_id)
 
 
+def test_recall_far_beyond_the_window(spark):
+    """Pairs at the linking angle among evenly spread vectors, in a table 2500 times the window."""
+    rng = np.random.default_rng(6)
+    x, y = (vectors.units(rng.standard_normal((10_000, 64))) for _ in range(2))
+    y = vectors.units(y - (x * y).sum(axis=1, keepdims=True) * x)
+    rows = np.r_[x, 0.901 * x + (1 - 0.901**2) ** 0.5 * y].astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in vectors.similar_vectors(table, window=8).where("vec_id % 50 = 0").collect()}
+    near = vectors.units(rows[::50]) @ vectors.units(rows).T >= vectors.COSINE
+    assert near.sum() == 2 * len(found) == 800
+    right = [found[50 * i].n_links == own.sum() - 1 and found[50 * i].component_id == own.argmax() for i, own in enumerate(near)]
+    assert np.mean(right) >= 0.98
+
+
+def test_windows_reach_over_task_borders(spark):
+    rows = np.random.default_rng(7).standard_normal((60, 3))
+    near = vectors.units(rows) @ vectors.units(rows).T >= vectors.COSINE
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "first long, vector array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = vectors.window_links(table, range(1), 60).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    a, b = np.array(links).T
+    assert (vectors.roots(60, a, b) == vectors.roots(60, *np.nonzero(near))).all()
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
