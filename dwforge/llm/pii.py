@@ -29,12 +29,12 @@ ADDRESS = re.compile(r"[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:]{1,256}+:[^\s/?#@]{1,256}+@")
-ACCOUNT = re.compile(r"(?: ?(?:number|no|nr))?[ .:#=]{1,4}([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?i: ?(?:number|no|nr))?[ .:#=]{1,4}([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
 
 @cache
 def anchors() -> ahocorasick.Automaton:
-    """Each anchor with its kind; cues in lower case, upper case and with a capital."""
+    """Each anchor with its kind, in lower case."""
     found = ahocorasick.Automaton()
     for digit in "0123456789":
         found.add_word(digit, ("digit", 1))
@@ -42,8 +42,7 @@ def anchors() -> ahocorasick.Automaton:
     found.add_word("+", ("phone", 1))
     found.add_word("://", ("login", 3))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("account", len(form)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
@@ -60,10 +59,10 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
     also if its check failed. Base kinds: e-mail addresses, IPv4 addresses (parts up to 255), card
     numbers (12 to 19 digits that pass the Luhn check) and phone numbers (a plus, 9 to 15 digits).
     Beside these, ``login`` is a user name and password in a URL, and ``account`` an identifier
-    with at least six digits right after a word that announces one."""
+    with at least six digits right after a word that announces one, in upper or lower case."""
     spans = []
     read = dict.fromkeys(KINDS, 0)
-    for last, (kind, size) in anchors().iter(text):
+    for last, (kind, size) in anchors().iter(text.encode().lower().decode()):  # on bytes, touches ASCII only and moves nothing
         at = last + 1 - size
         if kind == "digit":
             if at >= read["card"]:

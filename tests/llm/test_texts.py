@@ -143,6 +143,13 @@ def test_masking(spark):
     assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("text", ["Account Number: 12345678", "ACCOUNT NUMBER 12345678", "Passport No. X1234567", "passport NR X1234567",
+                                  "Tax ID 12-3456789", "TAX ID: 12-3456789", "İ Tax Id 12-3456789", "iBAN DE89 3704 0044 0532 0130 00"])
+def test_account_words_in_any_case(text):
+    start = re.search("X?[0-9]|DE", text).start()
+    assert (start, len(text), "account") in pii.personal_spans(text)
+
+
 @pytest.mark.parametrize("job", [repetition.repetition_verdicts, simhash.simhash_groups, repeats.repeated_passages, pii.personal_data,
                                  repetition.without_repetitive, simhash.one_per_group, repeats.without_repeats, pii.without_personal_data])
 def test_no_rows_and_null_ids(spark, job):
