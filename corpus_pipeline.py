@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwforge.llm.common import written
-from dwforge.llm.packing import packed_documents
+from dwforge.llm.packing import packed_tokens
 from dwforge.llm.pii import without_personal_data
 from dwforge.llm.repeats import without_repeats
 from dwforge.llm.repetition import without_repetitive
@@ -42,8 +42,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Packs the tokenized documents into training sequences."""
-    return packed_documents(docs)
+    """Packs the tokenized documents into training sequences; returns each piece's place and tokens."""
+    return packed_tokens(docs)
 
 
 STAGES = [

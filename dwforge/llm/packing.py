@@ -66,7 +66,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, with_ids: bool = False) -> Da
             arrays = [batch.column("doc_id").take(pa.array(of)), pa.array(numbers[0], pa.int32()), *(pa.array(n, pa.int64()) for n in numbers[1:])]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                arrays.append(pa.array(chunks, pa.list_(pa.int32())))
+                arrays.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(numbers[2])], pa.int32()), pa.array(np.concatenate(chunks).astype(np.int32))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
 
@@ -165,6 +165,16 @@ def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     return pack(token_pieces(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
 
 
+def packed_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``packed_documents`` with the ``ids`` of each piece. Only the pieces' lengths go through the
+    packing rounds; the ids are joined to the finished layout by a number given to each piece, so
+    that repeated rows and null ids keep their own."""
+    cut = token_pieces(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), with_ids=True)
+    pieces = written(cut.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    layout = pack(pieces.select("number", "length")).select("number", "sequence_id", "offset")
+    return pieces.join(layout, "number").select(*(c for c in cut.columns if c != "ids"), "sequence_id", "offset", "ids")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id`` and ``ids``, the tokens to train on, from packed pieces that carry ``ids``."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dwforge.llm import factorisation, packing, pieces, urls, vectors, warc
 from dwforge.llm.common import connected_components
 
@@ -63,6 +64,21 @@ def test_sequences_hold_the_ids(spark):
     assert len(whole) == 1 and sorted(whole[0].ids) == sorted(i for r in cut.collect() for i in r.ids)
 
 
+def test_pipeline_returns_the_tokens(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"{a}{b}" for a in "bcdfgk" for b in "aeiou"], k=k)) for k in (90, 300, 5000)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0][::-1]), (None, texts[1][::-1])], "doc_id long, text string")
+    rows = corpus_pipeline.packing(spark, docs, "").collect()
+    encode = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+    for i, text in enumerate(texts):
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert encode.decode([t for r in own for t in r.ids][:-1]) == text
+    assert sorted(encode.decode(r.ids[:-1]) for r in rows if r.doc_id is None) == sorted(t[::-1] for t in texts[:2])
+    docs.where("doc_id < 3").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).where("size(ids) = length").collect()} == {0, 1, 2}
+
+
 def test_best_segmentations(spark):
     own = pieces.Segmenter(pieces.default_model())
 
