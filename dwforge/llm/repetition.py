@@ -110,6 +110,14 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_long_repeat_words", "longest_repeat")
 
 
+def verdict(counts: dict) -> tuple:
+    """``base_failed`` and ``kept`` from a text's counts, given as columns or as arrays."""
+    words, longest = counts["n_words"], counts["longest_repeat"]
+    failed = (words < 50) | (100 * counts["n_repeat_words"] > 50 * words)
+    repeats = (counts["n_long_repeat_words"] <= MOST_COVERED * words) & ((longest < MIN_REPEAT) | (longest <= LONGEST_REPEAT * words))
+    return failed, ~failed & repeats
+
+
 def repetition_verdicts(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): its counts and whether it is kept.
 
@@ -127,14 +135,17 @@ def repetition_verdicts(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counted = docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in COUNTS))
-    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    repeats = (F.col("n_long_repeat_words") <= MOST_COVERED * F.col("n_words")) & (
-        F.col("longest_repeat") <= F.greatest(F.lit(MIN_REPEAT - 1), LONGEST_REPEAT * F.col("n_words")))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & repeats)
+    failed, kept = verdict({c: F.col(c) for c in COUNTS})
+    return counted.withColumn("base_failed", failed).withColumn("kept", kept)
 
 
 def without_repetitive(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that ``repetition_verdicts`` rejects. Rows whose id is null stay,
-    as no verdict can be told from another."""
-    rejected = repetition_verdicts(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """``docs`` without the rows whose text ``repetition_verdicts`` rejects. Each row is judged by its
+    own text, whatever its id."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, "text", BATCH_BYTES):
+            counts = text_counts(pc.fill_null(batch.column("text").cast(pa.string()), ""))
+            yield batch.filter(pa.array(verdict(counts)[1]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -116,7 +116,10 @@ def simhash_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id. Rows
-    with a null id stay."""
-    copies = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """``docs`` with exactly one row of each near-duplicate group, one with the smallest id. A null id
+    comes last. Rows are numbered, so that repeated ones can be told apart."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash_groups(rows.select(own.alias("doc_id"), "text"))
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

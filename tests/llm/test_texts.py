@@ -109,6 +109,16 @@ def test_repeated_passages(spark, group, monkeypatch):
     assert left[51].text in ("", left[1].text) and left[55].text is None and left[0].fingerprint == "own"
 
 
+def test_repeated_and_unnamed_rows(spark):
+    """Ids that are missing or shared; every group keeps one row and every row its own verdict."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(90)) for c in "abc")
+    rows = spark.createDataFrame([(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, three), (3, "short"), (None, "short")],
+                                 "doc_id long, text string")
+    clean = repetition.without_repetitive(rows)
+    assert sorted(r.text for r in clean.collect()) == sorted([one] * 4 + [two] * 2 + [three])
+    assert sorted(map(tuple, simhash.one_per_group(clean).collect()), key=lambda r: r[1]) == [(1, one), (None, two), (3, three)]
+
+
 # The numbers, names and addresses below are made up for the test.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
