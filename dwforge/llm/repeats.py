@@ -34,8 +34,9 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def text_key() -> tuple[Column, Column]:
-    """A text's identity: two independent 64-bit hashes."""
-    return F.xxhash64("text").alias("k1"), F.xxhash64("text", F.lit(1)).alias("k2")
+    """A text's identity: two 64-bit hashes. Each argument's hash seeds the next one's, so the number
+    has to come first for the text to be hashed with another seed."""
+    return F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2")
 
 
 @cache

@@ -109,6 +109,13 @@ def test_repeated_passages(spark, group, monkeypatch):
     assert left[51].text in ("", left[1].text) and left[55].text is None and left[0].fingerprint == "own"
 
 
+def test_text_keys_are_independent(spark):
+    k1, k2 = spark.createDataFrame([("some text",)], "text string").select(*repeats.text_key()).first()
+    one = (1).to_bytes(4, "little")
+    assert k2 % 2**64 != xxhash.xxh64_intdigest(one, k1 % 2**64)
+    assert k2 % 2**64 == xxhash.xxh64_intdigest(b"some text", xxhash.xxh64_intdigest(one, 42))
+
+
 def test_repeated_and_unnamed_rows(spark):
     """Ids that are missing or shared; every group keeps one row and every row its own verdict."""
     one, two, three = (" ".join(f"{c}{i}" for i in range(90)) for c in "abc")
