@@ -5,7 +5,6 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -46,7 +45,7 @@ class Segmenter:
         score = {p: max(known, model.get_score(i)) for p, i in plain.items()}
         self.score = {p: -math.log(1 - s) for p, s in score.items()} if known < -1000 else score
         self.ids, self.spelled = plain, 1.5 * min(self.score.values())
-        self.text = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.text = [b"" if model.is_control(i) else bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.longest = max(map(len, plain))
         self.known: dict[str, int] = {}
         self.best_paths = [np.zeros(0), np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)]
@@ -161,9 +160,9 @@ class Segmenter:
                 heapq.heappush(queue, (-(done + score + before[at - size]), tie, at - size, done + score, (ids, path)))
         return found
 
-    def encode(self, texts: list[str], n: int = BEST) -> list[tuple[np.ndarray, list[tuple[float, dict[int, list[int]]]]]]:
+    def encode(self, texts: list[str], n: int = BEST) -> list[tuple[np.ndarray, list[tuple[float, dict[tuple[int, int], list[int]]]]]]:
         """For each text the ids of its best segmentation, and its ``n`` best ones as score and changes: the
-        ids of those parts that differ from the best.
+        ids of those parts that differ from the best, by where the best one's start and stop.
 
         Parts are independent, and a segmentation among the n best can only change parts whose second
         best costs least. So the search runs in at most n - 1 parts of a text, however long it is."""
@@ -184,14 +183,17 @@ class Segmenter:
             codes = number[own_codes]
             sizes = bounds[codes + 1] - bounds[codes]
             ids = pieces[np.repeat(bounds[codes] - np.r_[0, np.cumsum(sizes)][:-1], sizes) + np.arange(sizes.sum())]
+            stops = np.cumsum(sizes).tolist()
             gaps = gap[codes]
             least = np.argpartition(gaps, n - 2)[: n - 1] if len(gaps) >= n > 1 else np.arange(len(gaps))
-            ways: list[tuple[float, dict[int, list[int]]]] = [(float(total[codes].sum()), {})]
+            ways: list[tuple[float, dict[tuple[int, int], list[int]]]] = [(float(total[codes].sum()), {})]
             for i in sorted(least.tolist(), key=gaps.__getitem__) if n > 1 else []:
                 if not np.isfinite(gaps[i]) or len(ways) == n and ways[0][0] - gaps[i] <= ways[-1][0]:
                     break
                 own = self.search(distinct[own_codes[i]], n)
-                options = [(score - own[0][0], {} if not k else {i: found}) for k, (score, found) in enumerate(own)]
+                place = (stops[i] - int(sizes[i]), stops[i])
+                best = ids[slice(*place)].tolist()  # of equally good ones, the search may find another first
+                options = [(0.0, {}), *[(score - own[0][0], {place: found}) for score, found in own if found != best][: n - 1]]
                 ways = heapq.nlargest(n, ((a + b, x | y) for a, x in ways for b, y in options), key=lambda w: w[0])
             result.append((ids, ways))
         return result
@@ -219,7 +221,7 @@ class Segmenter:
         return best[ends], best[ends] - second[ends], np.bincount(of, minlength=len(parts)), piece
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, ids)).decode()[1:]
+        return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 @cache
@@ -227,27 +229,51 @@ def segmenter(path: str) -> Segmenter:
     return Segmenter(path)
 
 
+def changed(ids: np.ndarray, changes: dict[tuple[int, int], list[int]]) -> np.ndarray:
+    """``ids`` with other ids in the given places."""
+    parts, at = [], 0
+    for (start, stop), new in sorted(changes.items()):
+        parts += [ids[at:start], new]
+        at = stop
+    return np.concatenate([*parts, ids[at:]]).astype(np.int32)
+
+
 def encoded_texts(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): the number of ids of its best segmentation and
-    their CRC-32 as little-endian 32-bit numbers, whether decoding gives the text again, and the
-    scores of its ``n`` best segmentations (fewer if there are no more), best first. ``model`` is a
-    SentencePiece file. A null text is an empty one, which has one segmentation, without pieces;
-    repeated rows get a row each, a null id is carried along, other columns are ignored."""
+    """One row per row of ``docs`` (``doc_id``, ``text``): its ``n`` best ``segmentations`` (fewer if there
+    are no more) with ``score`` and ``ids``, best first; the number of ids of the best one, and whether
+    decoding these gives the text again. ``model`` is a SentencePiece file. A null text is an empty one,
+    which has one segmentation, without pieces; repeated rows get a row each, a null id is carried along,
+    other columns are ignored."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = segmenter(model)
         for batch in text_batches(batches, "text", BATCH_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found = own.encode(texts, n)
+            each = [changed(ids, changes) for ids, ways in found for _, changes in ways]
+            flat = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x) for x in each])], pa.int32()), pa.array(np.concatenate(each)))
+            ways = pa.StructArray.from_arrays([pa.array([score for _, ways in found for score, _ in ways], pa.float64()), flat], ["score", "ids"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(ids) for ids, _ in found], pa.int64()),
-                 pa.array([zlib.crc32(ids.astype("<u4").tobytes()) for ids, _ in found], pa.int64()),
                  pa.array([own.decode(ids.tolist()) == t for (ids, _), t in zip(found, texts)]),
-                 pa.array([[score for score, _ in ways] for _, ways in found], pa.list_(pa.float64()))],
-                ["doc_id", "n_pieces", "ids_crc32", "round_trip", "scores"])
+                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(ways) for _, ways in found])], pa.int32()), ways)],
+                ["doc_id", "n_pieces", "round_trip", "segmentations"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_pieces long, ids_crc32 long, round_trip boolean, scores array<double>")
+        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_pieces long, round_trip boolean, segmentations array<struct<score: double, ids: array<int>>>")
+
+
+def decoded_texts(rows: DataFrame, model: str) -> DataFrame:
+    """``doc_id`` and ``text`` for every row of ``rows`` (``doc_id``, ``ids``). Null ids give a null text; bytes
+    that are no UTF-8 become replacement characters."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = segmenter(model)
+        for batch in batches:
+            texts = [own.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return rows.select("doc_id", "ids").mapInArrow(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string")
 
 
 def default_model() -> str:

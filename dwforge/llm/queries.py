@@ -51,7 +51,7 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, source: str) -> DataFrame:
-    """How each document is split into SentencePiece ids, and how close its next best segmentations are."""
+    """The SentencePiece ids of each document, in its best segmentations."""
     return encoded_texts(table(spark, source, "documents"), default_model())
 
 

@@ -103,6 +103,22 @@ def test_best_segmentations(spark):
     assert all(r.round_trip for r in rows) and [r.n_pieces for r in rows][:2] == [0, 0]
 
 
+def test_encoded_tables_decode(spark):
+    rng = random.Random(9)
+    texts = [None, "", " a", *("".join(rng.choices(["the", "aa", " ", "in", "é", "\n", "😀", "▁"], k=rng.randint(1, 40))) for _ in range(200))]
+    own = pieces.segmenter(pieces.default_model())
+    score = {i: own.score[p] for p, i in own.ids.items()}
+    rows = pieces.encoded_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces.default_model())
+    for r in rows.collect():
+        ways = [tuple(s.ids) for s in r.segmentations]
+        assert len(set(ways)) == len(ways) and len(ways[0]) == r.n_pieces
+        for s in r.segmentations:
+            assert own.decode(s.ids) == (texts[r.doc_id] or "")
+            assert s.score == pytest.approx(sum(score.get(i, own.spelled) for i in s.ids))
+    last = rows.select("doc_id", F.expr("if(doc_id = 0, null, element_at(segmentations, -1).ids)").alias("ids"))
+    assert {r.doc_id: r.text for r in pieces.decoded_texts(last, pieces.default_model()).collect()} == dict(enumerate(texts))
+
+
 def test_archives(spark):
     big = "ü" * 500
     pages = [(1, "http://a/1", big), (2, None, "small"), (3, "http://a/\r\n3", big), (4, "http://a/4", None), (5, "u", "small"), (None, "n", big), (6, "é", big)]
