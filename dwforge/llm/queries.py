@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwforge.llm.factorisation import quality_scores
 from dwforge.llm.packing import packed_documents
@@ -10,6 +11,7 @@ from dwforge.llm.pieces import default_model, encoded_texts
 from dwforge.llm.pii import personal_data
 from dwforge.llm.repeats import repeated_passages
 from dwforge.llm.repetition import repetition_verdicts
+from dwforge.llm.secrets import BASE, learned_ratios, text_secrets
 from dwforge.llm.simhash import simhash_groups
 from dwforge.llm.urls import url_verdicts
 from dwforge.llm.vectors import similar_vectors
@@ -68,3 +70,16 @@ def document_repeats(spark: SparkSession, source: str) -> DataFrame:
 def document_repetition(spark: SparkSession, source: str) -> DataFrame:
     """Which documents repeat themselves too much, or are too short, to train on."""
     return repetition_verdicts(table(spark, source, "documents"))
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document holds secrets, how many of each announced kind, and a digest of these."""
+    docs = table(spark, source, "documents")
+    found = text_secrets(docs, learned_ratios(docs))
+
+    def joined(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id", *(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*BASE))).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
