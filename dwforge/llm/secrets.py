@@ -43,6 +43,7 @@ SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SEPARATORS = "+/_=-"
 OTHER = len(SYMBOLS)  # any other character, a blank for one
 SIZE = OTHER + 1
+CASES = slice(0, 26), slice(26, 52)
 CODES = np.full(256, OTHER, np.int64)
 CODES[np.frombuffer(SYMBOLS.encode(), np.uint8)] = np.arange(OTHER)
 
@@ -87,7 +88,10 @@ def likelihood_ratios(secret: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     even = np.broadcast_to(even / even.sum(), seen.shape)
     total = seen.sum(1, keepdims=True)
     random = EVEN_SHARE * even + (1 - EVEN_SHARE) * np.where(total > 0, seen / np.maximum(total, 1), even)
-    # identifiers: within words as in the text, and words joined by separators, capitals or nothing
+    # identifiers: within words as in the text or in capitals, and words joined by separators, capitals or nothing
+    ordinary = ordinary.copy()
+    for rows, columns in (CASES, CASES), (CASES, (OTHER, OTHER)), ((OTHER, OTHER), CASES):
+        ordinary[rows[1], columns[1]] += ordinary[rows[0], columns[0]] / 10
     ends, begins = ordinary[:OTHER, OTHER], ordinary[OTHER, :OTHER]
     capital = begins.copy()
     capital[26:52] += capital[:26]
@@ -96,7 +100,8 @@ def likelihood_ratios(secret: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     for c in range(OTHER - len(SEPARATORS), OTHER):
         words[:, c] += ends / len(SEPARATORS)
         words[c] += begins / len(SEPARATORS)
-    words += 0.5
+    common = words.sum(0) + 0.5
+    words += OTHER / 2 * common / common.sum()  # what never followed a character is as likely as it is anywhere
     ratios = np.log(random) - np.log(words / words.sum(1, keepdims=True))
     # ruled lines and alphabets aren't random, however rare: no character speaks for that after itself or the one before it
     step = np.arange(OTHER) - np.arange(OTHER)[:, None]
