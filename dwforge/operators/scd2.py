@@ -119,3 +119,34 @@ def apply_extract(previous: DataFrame, extract: DataFrame, key: str, sk: str, tr
     start = previous.select(F.coalesce(F.max(sk), F.lit(0)) + 1).scalar()
     opened = dense_number(opened, [F.col(key).asc()], sk, start)
     return closed.unionByName(kept).unionByName(opened.select(*cols))
+
+
+def insert_extract(previous: DataFrame, states: DataFrame, dates: DataFrame, key: str, sk: str, tracked: list[str],
+                   carried: list[str], date_col: str, late: dt.date) -> DataFrame:
+    """Fit an extract into a dimension state (as for ``apply_extract``) that was built without it, though
+    later ones have been applied. ``states`` and ``dates`` are those of all extracts, this one included.
+
+    Only entities that were not as the state says on that date are built anew. Each of their versions
+    keeps its key: it goes to the new version that is valid on the date at which the old one opened. Versions
+    without an old one get keys above the maximum, by opening date, then business key."""
+    cols = [key, sk, *tracked, *carried, VALID_FROM, VALID_TILL]
+    previous, values = previous.select(*cols), [*tracked, *carried]
+    then = previous.where((F.col(VALID_FROM) <= F.lit(late)) & (F.col(VALID_TILL).isNull() | (F.col(VALID_TILL) > F.lit(late))))
+    said = then.select(F.col(key).alias("_k"), *(F.col(c).alias(f"_o_{c}") for c in values))
+    found = states.where(F.col(date_col) == F.lit(late)).select(F.col(key).alias("_nk"), *(F.col(c).alias(f"_n_{c}") for c in values))
+    both = said.join(found, said["_k"] == found["_nk"], "full_outer")
+    as_said = F.col("_k").isNotNull() & F.col("_nk").isNotNull() & same_values(values, "_o_", "_n_")
+    checkpoint_dir(previous.sparkSession)
+    changed = both.where(~as_said).select(F.coalesce("_k", "_nk").alias(key)).checkpoint(eager=True)
+
+    # versions valid from the start opened with the earliest extract that the state was built from
+    earliest = dates.where(F.col(date_col) != F.lit(late)).agg(F.min(date_col)).first()[0]
+    old = previous.join(changed, key, "left_semi").select(
+        F.col(key).alias("_k"), sk, F.when(F.col(VALID_FROM) == F.lit(OPEN_FROM), F.lit(earliest)).otherwise(F.col(VALID_FROM)).alias("_opened"))
+    new = build_versions(states.join(changed, key, "left_semi"), key, date_col, tracked, carried, dates)
+    keyed = new.join(old, (F.col(key) == F.col("_k")) & (F.col(VALID_FROM) <= F.col("_opened"))
+                     & (F.col(VALID_TILL).isNull() | (F.col("_opened") < F.col(VALID_TILL))), "left")
+    start = previous.select(F.coalesce(F.max(sk), F.lit(0)) + 1).scalar()
+    opened = dense_number(keyed.where(F.col(sk).isNull()).drop(sk), [F.col(VALID_FROM).asc(), F.col(key).asc()], sk, start)
+    return (previous.join(changed, key, "left_anti").select(*cols).unionByName(keyed.where(F.col(sk).isNotNull()).select(*cols))
+            .unionByName(opened.select(*cols)))

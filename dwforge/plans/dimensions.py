@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType
 from dwforge.functions.cells import strict_long
 from dwforge.functions.dates import parse_text_date, trim_ws
 from dwforge.operators.merge import merge_twins
-from dwforge.operators.scd2 import OPEN_FROM, apply_extract, build_versions, extract_calendar, number_versions
+from dwforge.operators.scd2 import OPEN_FROM, apply_extract, build_versions, extract_calendar, insert_extract, number_versions
 from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import countries
 from dwforge.sources.tables import SNAPSHOT, latest_extract, read_table
@@ -152,6 +152,12 @@ def apply_site_extract(spark: SparkSession, src: str, previous_state: DataFrame,
     return apply_extract(previous_state, extract, "SITE_CODE", "CUSTOMER_STORE_SK", SITE_TRACKED, SITE_CARRIED, as_of)
 
 
+def insert_site_extract(spark: SparkSession, src: str, previous_state: DataFrame, late: dt.date) -> DataFrame:
+    """Fit the extract dated ``late`` into a site dimension state that has newer ones already."""
+    return insert_extract(previous_state, site_states(spark, src), extract_dates(spark, src, "retailer_site", "customer_store"),
+                          "SITE_CODE", "CUSTOMER_STORE_SK", SITE_TRACKED, SITE_CARRIED, SNAPSHOT, late)
+
+
 # ---------------------------------------------------------------- employees
 
 def employee_states(spark: SparkSession, src: str, latest_only: bool = False) -> DataFrame:

@@ -40,9 +40,9 @@ def rep_lookup_table(rep_dim: DataFrame) -> DataFrame:
         "EMPLOYEE_CODE", "SALES_REPRESENTATIVE_SK", "VALID_FROM", "VALID_TILL")
 
 
-def keyed_headers(spark: SparkSession, src: str, site_dim: DataFrame, rep_dim: DataFrame) -> DataFrame:
+def keyed_headers(headers: DataFrame, site_dim: DataFrame, rep_dim: DataFrame) -> DataFrame:
     """Order headers with the parsed date and the site and representative keys as of that date."""
-    h = read_table(spark, src, "order_header").select(
+    h = headers.select(
         "ORDER_NUMBER", "RETAILER_NAME", "RETAILER_SITE_CODE", "SALES_STAFF_CODE", "SALES_BRANCH_CODE",
         parse_text_date("ORDER_DATE").alias("ORDER_DATE"), "ORDER_METHOD_CODE")
     h = lookup_as_of(h, "RETAILER_SITE_CODE", "ORDER_DATE", site_lookup_table(site_dim), "SITE_CODE", "CUSTOMER_STORE_SK")
@@ -61,10 +61,13 @@ def fact_order_details(spark: SparkSession, src: str, site_dim: DataFrame | None
             rep_f = pool.submit(dim_sales_representative, spark, src) if rep_dim is None else None
             site_dim = site_f.result() if site_f is not None else site_dim
             rep_dim = rep_f.result() if rep_f is not None else rep_dim
-    h = keyed_headers(spark, src, site_dim, rep_dim).withColumn("_h", F.lit(True))
-    lines = read_table(spark, src, "order_details")
+    return order_fact_rows(read_table(spark, src, "order_details"), keyed_headers(read_table(spark, src, "order_header"), site_dim, rep_dim))
+
+
+def order_fact_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The fact rows of order lines, given the keyed headers that may be theirs."""
     # lines without an order number match nothing; in the join they would all meet in one task
-    j = lines.where(F.col("ORDER_NUMBER").isNotNull()).join(h, "ORDER_NUMBER", "left").unionByName(
+    j = lines.where(F.col("ORDER_NUMBER").isNotNull()).join(headers, "ORDER_NUMBER", "left").unionByName(
         lines.where(F.col("ORDER_NUMBER").isNull()), allowMissingColumns=True)
     unknown = F.lit(UNKNOWN_KEY).cast("long")
     return j.select(
