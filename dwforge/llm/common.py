@@ -7,21 +7,37 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwforge.session import checkpoint_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, steps: Steps | None = None) -> DataFrame:
     """The rows of ``df``, written once as Parquet under the shared checkpoint folder and read
-    back. Later steps start from the files, so a lost executor costs only its own tasks."""
+    back. Later steps start from the files, so a lost executor costs only its own tasks. Files that
+    belong to ``steps`` go when these are removed; others stay, as their reader may be lazy."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    if steps is not None:
+        steps.paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Intermediate tables of one operator, removed once a later table holds all that is still needed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def remove(self) -> None:
+        for path in map(self.spark._jvm.org.apache.hadoop.fs.Path, self.paths):
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.paths.clear()
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``most`` bytes of ``column`` each, one row at least, so
     that memory follows neither the batch size nor its longest rows."""
@@ -53,19 +69,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def state(links: DataFrame) -> tuple:
         return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(20,0)"))).first())
 
+    steps = Steps(edges.sparkSession)
     links = written(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct(), "links")
+        edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct(), "links", steps)
     before = state(links)
     while before[0]:
         low = smallest(links)
         raised = written(
             links.join(low, links["parent"] == low["of"], "left")
-            .select("node", F.coalesce("low", "parent").alias("parent")).distinct(), "links")
-        low = smallest(raised)
+            .select("node", F.coalesce("low", "parent").alias("parent")).distinct(), "links", steps)
+        low, done, steps = smallest(raised), steps, Steps(edges.sparkSession)
         links = written(
             raised.join(low, raised["node"] == low["of"])
             .select(F.when(F.col("parent") == F.col("low"), F.col("node")).otherwise(F.col("parent")).alias("node"),
-                    F.col("low").alias("parent")).distinct(), "links")
+                    F.col("low").alias("parent")).distinct(), "links", steps)
+        done.remove()
         after = state(links)
         if after == before:
             break

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from dwforge.llm.common import text_batches, written
+from dwforge.llm.common import Steps, text_batches, written
 
 CAPACITY = 2048
 END = 0
@@ -45,13 +45,14 @@ def encoder(path: str) -> tiktoken.Encoding:
 
 def token_pieces(docs: DataFrame, vocabulary: str, with_ids: bool = False) -> DataFrame:
     """The pieces to pack: ``doc_id``, ``piece``, ``start``, ``length`` and the CRC-32 of the ids as
-    little-endian 32-bit numbers, with the ids themselves if asked for.
+    little-endian 32-bit numbers, with the ids themselves, as bytes (``with_numbers``), if asked for.
 
     A document is its ids and an end id. One of more than CAPACITY ids is cut so that all pieces but
     the first are full. A null text is an empty one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
+        kind = id_type(encode)
         for batch in text_batches(batches, "text", BATCH_BYTES):
             rows, chunks = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
@@ -66,13 +67,34 @@ def token_pieces(docs: DataFrame, vocabulary: str, with_ids: bool = False) -> Da
             arrays = [batch.column("doc_id").take(pa.array(of)), pa.array(numbers[0], pa.int32()), *(pa.array(n, pa.int64()) for n in numbers[1:])]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                arrays.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(numbers[2])], pa.int32()), pa.array(np.concatenate(chunks).astype(np.int32))))
+                arrays.append(pa.array([c.astype(kind).tobytes() for c in chunks], pa.binary()))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-        + ", ids array<int>" * with_ids)
+        + ", ids binary" * with_ids)
+
+
+def id_type(vocabulary: tiktoken.Encoding) -> str:
+    """The smallest numbers that hold all ids: ids are most of what is written and shuffled."""
+    return "<u2" if vocabulary.max_token_value < 1 << 16 else "<u4"
+
+
+def with_numbers(pieces: DataFrame, vocabulary: str) -> DataFrame:
+    """``pieces`` with their ``ids`` as arrays of numbers."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = np.dtype(id_type(encoder(vocabulary)))
+        for batch in batches:
+            at, ids = batch.schema.get_field_index("ids"), batch.column("ids")
+            flat = np.frombuffer(b"".join(ids.to_pylist()), kind).astype(np.int32)
+            ends = np.cumsum(pc.binary_length(ids).to_numpy()) // kind.itemsize
+            arrays = batch.columns
+            arrays[at] = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(flat))
+            yield pa.RecordBatch.from_arrays(arrays, batch.schema.names)
+
+    return pieces.mapInArrow(unpack, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())) if f.name == "ids" else f for f in pieces.schema]))
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -109,8 +131,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, local: int = LOCAL) -> Dat
     task or one that merges nothing: after best fit, at most one bin of a task is less than half
     full, so what is left open is about a bin for each task."""
     member = T.StructType([f for f in pieces.schema if f.name != "length"] + [T.StructField("length", T.LongType())])
+    steps = Steps(pieces.sparkSession)
     items = written(pieces.select(F.col("length").cast("long").alias("fill"), F.array(F.struct(
-        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in member))).alias("members")), "bins")
+        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in member))).alias("members")), "bins", steps)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
@@ -129,7 +152,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, local: int = LOCAL) -> Dat
     while count:
         tasks = -(-count // local)
         dealt = items.repartition(tasks, F.xxhash64("members", F.lit(len(done)))) if tasks > 1 else items.coalesce(1)
-        bins = written(dealt.mapInArrow(merge, items.schema), "bins")
+        bins = written(dealt.mapInArrow(merge, items.schema), "bins", steps)
         after, least = bins.agg(F.count("*"), F.min("fill")).first()
         last = tasks == 1 or after == count
         is_open = (F.col("fill") <= capacity - max(SLACK, least)) & F.lit(not last)
@@ -140,6 +163,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, local: int = LOCAL) -> Dat
     for bins in done:
         packed = packed.union(bins)
     packed = written(packed.select(F.monotonically_increasing_id().alias("sequence_id"), "members"), "sequences")
+    steps.remove()
     schema = T.StructType([*member, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return packed.mapInArrow(laid_out, schema).select(*pieces.columns, "sequence_id", "offset")
 
@@ -169,10 +193,11 @@ def packed_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``packed_documents`` with the ``ids`` of each piece. Only the pieces' lengths go through the
     packing rounds; the ids are joined to the finished layout by a number given to each piece, so
     that repeated rows and null ids keep their own."""
-    cut = token_pieces(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), with_ids=True)
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    cut = token_pieces(docs, vocabulary, with_ids=True)
     pieces = written(cut.withColumn("number", F.monotonically_increasing_id()), "pieces")
     layout = pack(pieces.select("number", "length")).select("number", "sequence_id", "offset")
-    return pieces.join(layout, "number").select(*(c for c in cut.columns if c != "ids"), "sequence_id", "offset", "ids")
+    return with_numbers(pieces.join(layout, "number").select(*(c for c in cut.columns if c != "ids"), "sequence_id", "offset", "ids"), vocabulary)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

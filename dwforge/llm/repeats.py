@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwforge.llm.common import text_batches, written
+from dwforge.llm.common import Steps, text_batches, written
 
 #: Strings of LENGTH bytes count as repeated; triggers look at GRAM bytes, and each string holds one.
 LENGTH = 200
@@ -95,8 +95,11 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new & inside)
     stop = np.flatnonzero(inside & np.r_[new[1:] | ~inside[1:], True]) + 1
     own = np.flatnonzero((hashes[:n] == lowest) & inside)
-    reach = np.minimum(own[:, None] + np.arange(1, width + 1), len(hashes) - 1)
-    twice = own[((hashes[reach] == hashes[own, None]) & (reach > own[:, None])).any(axis=1)]
+    twice, trigger = np.zeros(len(own), bool), hashes[own]
+    for step in range(1, width + 1):  # one distance after the other: a text may trigger at every position
+        near = np.searchsorted(own, len(hashes) - step)
+        twice[:near] |= hashes[own[:near] + step] == trigger[:near]
+    twice = own[twice]
     again = np.zeros(len(first), bool)
     again[np.searchsorted(first, twice, "right") - 1] = True
     return first, stop - first, lowest[first], again
@@ -187,15 +190,17 @@ def shared_strings(phrases: pa.Table) -> pa.RecordBatch:
 def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
     """``k1``, ``k2`` (a text's key) and ``spans``: the byte ranges of that text covered by strings
     of LENGTH bytes that also start elsewhere in ``docs``. Ranges may overlap."""
-    parsed = written(parse(docs), "phrases")
+    all_phrases, steps = Steps(docs.sparkSession), Steps(docs.sparkSession)
+    parsed = written(parse(docs), "phrases", all_phrases)
     met = parsed.groupBy("trigger").agg(F.count("*").alias("c"), F.max("again").alias("again")).where("c > 1 or again")
-    parsed = written(parsed.join(met, "trigger", "left_semi"), "phrases")
+    parsed = written(parsed.join(met, "trigger", "left_semi"), "phrases", steps)
+    all_phrases.remove()
 
     # the dictionary: distinct phrases, each with one place where it stands
     dictionary = written(
         parsed.groupBy("trigger", "whole").agg(
             F.count("*").alias("c"), F.max("again").alias("again"), F.min(F.struct("k1", "k2", "start", "n")).alias("at")),
-        "dictionary")
+        "dictionary", steps)
     copies = parsed.join(dictionary.where("c > 1"), ["trigger", "whole"], "left_semi").select(
         "k1", "k2", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("stop"))
 
@@ -215,13 +220,15 @@ def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
     order = ["trigger", "parts", "part"]
     settled = written(
         texts.distinct().repartition(*order).sortWithinPartitions(*order).mapInArrow(
-            settle, "k1 long, k2 long, start int, stop int, digest binary"), "spans")
+            settle, "k1 long, k2 long, start int, stop int, digest binary"), "spans", steps)
     unsettled = settled.where("digest is not null")
     elsewhere = unsettled.groupBy("digest").agg(F.count("*").alias("c")).where("c > 1")
     columns = ["k1", "k2", "start", "stop"]
     spans = copies.union(settled.where("digest is null").select(columns)).union(
         unsettled.join(elsewhere, "digest", "left_semi").select(columns))
-    return spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    found = written(spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
+    steps.remove()
+    return found
 
 
 def cut(text: bytes, spans: list[dict]) -> tuple[list[bytes], int, int]:
