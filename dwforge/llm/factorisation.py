@@ -150,7 +150,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS)
         yield pa.RecordBatch.from_pydict({"weights": [w.ravel() for w in vars(model).values()]}, pa.schema([("weights", pa.list_(pa.float64()))]))
 
     model = FactorisationMachine()
-    fitted = prepared.coalesce(1).mapInArrow(learn, "weights array<double>").collect()
+    # a shuffle, so that only the learning is left to one task, not the reading before it
+    fitted = prepared.repartition(1).mapInArrow(learn, "weights array<double>").collect()
     for (name, empty), found in zip(vars(model).items(), fitted):
         setattr(model, name, np.array(found.weights).reshape(empty.shape))
     return model
