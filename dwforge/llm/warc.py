@@ -129,7 +129,10 @@ def read_records(selected: DataFrame, payloads: bool = True) -> DataFrame:
 
     Wanted records are gathered by archive and stretch of it, sorted, and neighbours fetched in one
     read. A response whose payload doesn't have its stated digest raises an error."""
-    ranges = selected.groupBy("folder", "path", F.floor(F.col("offset") / RANGE_BYTES).alias("range")).agg(
+    # an index is tiny for what it names, so Spark would read all records in a few tasks unless told their number
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = ["folder", "path", "range"]
+    ranges = selected.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES)).repartition(tasks, *stretch).groupBy(*stretch).agg(
         F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("records"))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *["payload"] * payloads]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), *[pa.binary()] * payloads]
