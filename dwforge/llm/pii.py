@@ -28,7 +28,7 @@ DIGITS = re.compile(r"[0-9]++")
 ADDRESS = re.compile(r"[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/?#@:]{1,256}+:[^\s/?#@]{1,256}+@")
+LOGIN = re.compile(r"[^\s/?#@:]++:[^\s/?#@]++@")  # stops at a slash, so no stretch is read for two anchors
 ACCOUNT = re.compile(r"(?i: ?(?:number|no|nr))?[ .:#=]{1,4}([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
 
