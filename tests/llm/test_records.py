@@ -9,10 +9,12 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from conftest import data_dir
 from dwforge.llm import factorisation, packing, pieces, urls, vectors, warc
 from dwforge.llm.common import connected_components
 
@@ -59,7 +61,8 @@ def test_packing(spark, local, monkeypatch):
 
 def test_sequences_hold_the_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "d"), (3, "e f")], "doc_id long, text string")
-    cut = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), with_ids=True)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    cut = packing.with_numbers(packing.token_pieces(docs, vocabulary, with_ids=True), vocabulary)
     whole = packing.sequences(packing.pack(cut)).collect()
     assert len(whole) == 1 and sorted(whole[0].ids) == sorted(i for r in cut.collect() for i in r.ids)
 
@@ -96,13 +99,23 @@ def test_best_segmentations(spark):
         text = "".join(rng.choices(["the", "a", " ", "  ", "in", "é", "\n", "😀", "▁", "\x00"], k=rng.randint(1, 5)))[:11]
         want = sorted(every("▁" + text.replace("▁", pieces.LITERAL).replace(" ", "▁")), reverse=True)
         for n in (1, 4):
-            ids, ways = own.encode([text], n)[0]
+            _, ids, ways = own.encode([text], n)[0]
             assert own.decode(ids.tolist()) == text
             assert [w[0] for w in ways] == pytest.approx(want[:n])
     rows = pieces.encoded_texts(spark.createDataFrame([(1, None), (2, ""), (3, "x " * 900)], "doc_id long, text string"), pieces.default_model()).collect()
     assert all(r.round_trip for r in rows) and [r.n_pieces for r in rows][:2] == [0, 0]
 
 
+def test_first_segmentation_is_the_models_own(spark):
+    texts = [r.text for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").collect()]
+    texts += ["  two  blanks ", " ", "   ", "a\n b\t c", "é😀 \x00", None, "", "xyz" * 2000, "a" * 100_000, "la " * 100_000]
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    rows = pieces.encoded_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces.default_model()).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.segmentations[0].ids == model.encode(texts[r.doc_id] or "") and r.round_trip
+
+
 def test_encoded_tables_decode(spark):
     rng = random.Random(9)
     texts = [None, "", " a", *("".join(rng.choices(["the", "aa", " ", "in", "é", "\n", "😀", "▁"], k=rng.randint(1, 40))) for _ in range(200))]
