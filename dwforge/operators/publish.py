@@ -103,19 +103,20 @@ class VersionedStore:
             files.delete(place, True)
         self._written.clear()
 
-    def version(self) -> Version:
-        """The newest version. File names tell which it is; only that file is opened."""
+    def version(self, number: int | None = None) -> Version:
+        """The newest version, or the one with that number. File names tell which is newest; only one file is opened."""
         files, place = self._place(f"{self.root}/versions")
         if not files.exists(place):
             return Version()
         numbers = [int(f.getPath().getName().removesuffix(".json")) for f in files.listStatus(place) if f.getPath().getName().endswith(".json")]
-        if not numbers:
+        if not numbers or number == 0:
             return Version()
-        text = self.spark.read.option("wholetext", True).text(f"{self.root}/versions/{max(numbers):020d}.json").first()[0]
+        number = number or max(numbers)
+        text = self.spark.read.option("wholetext", True).text(f"{self.root}/versions/{number:020d}.json").first()[0]
         tables = json.loads(text)
         for t in tables.values():
             self._schemas |= dict.fromkeys(t["parts"].values(), StructType.fromJson(t["schema"])) if t["schema"] else {}
-        return Version(max(numbers), tables)
+        return Version(number, tables)
 
     def _claim(self, version: Version) -> bool:
         """Write a version file, unless another writer already has that number. The text is complete

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-from dwforge.sources.csv_feed import LATIN_1, csv_feed_cells
+from dwforge.operators.publish import VersionedStore
+from dwforge.plans.staging import StagingRefresh
+from dwforge.sources.catalog import CsvFeeds
+from dwforge.sources.csv_feed import LATIN_1, csv_feed_cells, load_feed_file
 from dwforge.specs import SPECS
 
 
@@ -18,11 +21,33 @@ def test_latin1_csv_keeps_text(spark):
             '8,1,2020,2,"Smith, Jones",10,6\n'
             '9,1,2020,3,"The ""Best"" Shop",10,7\n'
             "10,1,2020,4,NA,10,x\n"
-            '11,1,2020,5,"",10, 12\n')
+            '11,1,2020,5,"",10, 12\n'
+            "12,1,2020,5,,10,1\n")
     with open(path, "wb") as f:
         f.write(text.encode("latin-1"))
     cells = csv_feed_cells(spark, path, SPECS["sales_target"], LATIN_1)
     assert cells.columns == SPECS["sales_target"].columns
     got = {r.RETAILER_CODE: (r.RETAILER_NAME, r.SALES_TARGET) for r in cells.collect()}
     assert got == {"7": ("Café Sport", "5"), "8": ("Smith, Jones", "6"), "9": ('The "Best" Shop', "7"),
-                   "10": ("NA", "x"), "11": ("", " 12")}
+                   "10": ("NA", "x"), "11": ("", " 12"), "12": ("", "1")}
+
+
+def test_surplus_and_missing_cells_reject_a_feed(spark, tmp_path):
+    # made-up inventory rows; the cells of "short" and "long" can't be told apart any more
+    files = {"whole": "2020,1,5,7\n", "short": "2020,1,5,7\n2020,2,5\n", "long": "2020,1,5,7\n2020,2,5,7,1\n"}
+    for name, lines in files.items():
+        path = tmp_path / f"{name}.csv"
+        path.write_text("INVENTORY_YEAR,INVENTORY_MONTH,PRODUCT_NUMBER,INVENTORY_COUNT\n" + lines)
+        refresh = StagingRefresh(spark, CsvFeeds(spark, str(tmp_path), {"inventory_levels": str(path)}), str(tmp_path / name))
+        audit, _ = refresh.load_source("inventory_levels", refresh.store.new_run())
+        assert audit[0][2:] == (("loaded", 1, 0) if name == "whole" else ("rejected", 0, 1))
+
+
+def test_cells_with_line_breaks_are_kept(spark, tmp_path):
+    path, names = tmp_path / "target.csv", ["two\r\nlines", "NA", "", ' "quoted", é ']
+    quoted = ['"' + n.replace('"', '""') + '"' for n in names]
+    path.write_bytes(("RETAILER_NAME,SALES_TARGET,SALES_STAFF_CODE,SALES_YEAR,SALES_PERIOD,PRODUCT_NUMBER,RETAILER_CODE\n"
+                      + "".join(f"{n},1,2,3,4,5,6\n" for n in quoted)).encode("latin-1"))
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    assert load_feed_file(store, str(path), SPECS["sales_target"], LATIN_1, "\n") == (4, 0, 4)
+    assert sorted(r.RETAILER_NAME for r in store.read("sales_target_cells").collect()) == sorted(names)
