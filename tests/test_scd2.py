@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from dwforge.operators.lookup import lookup_as_of
+from dwforge.operators.lookup import lookup_as_of, lookup_as_of_in_order
 from dwforge.operators.scd2 import apply_extract, build_versions, number_versions
 
 D1, D2, D3 = dt.date(2022, 1, 1), dt.date(2023, 7, 1), dt.date(2025, 1, 1)
@@ -100,3 +100,23 @@ def test_lookup_on_change_day_and_unknown(spark):
     assert got[2] == sk[(2, OPEN)]
     assert got[3] == got[4] == got[5] == -1
     assert lookup_as_of(facts, "K", "D", versions, "K", "SK").count() == facts.count()
+
+
+def test_lookup_in_order_finds_the_same_among_many_versions(spark):
+    day = lambda n: F.date_add(F.lit(OPEN), n)
+    # entity 1 has 10,000 versions of three days with a gap after every tenth; 2 has one, 3 none
+    many = spark.range(10_000).select(F.lit(1).cast("long").alias("K"), (F.col("id") + 1).alias("SK"), day((F.col("id") * 3).cast("int")).alias("VALID_FROM"),
+                                      day((F.col("id") * 3 + F.when(F.col("id") % 10 == 9, 2).otherwise(3)).cast("int")).alias("VALID_TILL"))
+    versions = many.union(spark.createDataFrame([(2, 20_000, D2, None)], "K bigint, SK bigint, VALID_FROM date, VALID_TILL date"))
+    facts = spark.range(40_000).select(F.col("id").alias("ID"), F.when(F.col("id") % 50 != 0, 1 + F.col("id") % 50 % 4 % 3).alias("K"),
+                                       F.when(F.col("id") % 77 != 0, day((F.col("id") % 31_000 - 500).cast("int"))).alias("D"))
+    # the plain join would compare hundreds of millions of pairs, so the expected keys are calculated
+    number = F.datediff("D", F.lit(OPEN))
+    at = F.floor(number / 3)
+    want = F.when((F.col("K") == 1) & number.between(0, 29_999) & ~((at % 10 == 9) & (number % 3 == 2)), at + 1).when((F.col("K") == 2) & (F.col("D") >= F.lit(D2)), 20_000).otherwise(-1)
+    found = lookup_as_of_in_order(facts, "K", "D", versions, "K", "SK")
+    assert found.columns == ["ID", "K", "D", "SK"] and found.count() == 40_000
+    assert found.where(F.col("SK") != want).count() == 0
+    few = facts.where("ID < 300")
+    assert _sorted(map(tuple, lookup_as_of_in_order(few, "K", "D", versions, "K", "SK").collect())) == _sorted(
+        map(tuple, lookup_as_of(few, "K", "D", versions, "K", "SK").collect()))
