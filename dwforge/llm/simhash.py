@@ -1,26 +1,31 @@
-"""SimHash near-duplicates: 64-bit fingerprints of word shingles, linked by a table of distances to
-reference fingerprints."""
+"""SimHash near-duplicates: 64-bit fingerprints of word shingles. A table of their distances to reference
+fingerprints discards most pairs before they are compared."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwforge.llm.common import connected_components, text_batches, written
+from dwforge.llm.vectors import roots
 
 SHINGLE = 3
 BATCH_BYTES = 4 << 20
 
 #: Any 64-bit values serve as references; these are hashes of 0, 1, 2 ...
 REFERENCES = [xxhash.xxh64_intdigest(str(i)) for i in range(12)]
-SEGMENT = 16
+
+#: Fingerprints that differ in at most so many bits are linked.
+MOST = 2
+#: Larger groups of fingerprints are split before they are compared, and so many groups are compared at a time.
+GROUP = 256
+GROUPS = 1000
 
 
 def fingerprint(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -63,37 +68,69 @@ def simhash_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
-def segment_distances(bits: Column, segment: int) -> Column:
-    """One segment's Hamming distances to all references, packed into a long."""
-    mask = ((1 << SEGMENT) - 1) << (SEGMENT * segment)
-    packed = F.lit(0).cast("long")
-    for reference in REFERENCES:
-        part = np.uint64(reference & mask).astype(np.int64).item()
-        own = bits.bitwiseAND(F.lit(np.uint64(mask).astype(np.int64).item()))
-        packed = packed * (SEGMENT + 1) + F.bit_count(own.bitwiseXOR(F.lit(part)))
-    return packed
+def near_pairs(bits: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs in ``bits`` that differ in at most MOST bits. Groups stand one after another
+    and end at ``ends``; only pairs of one group count.
+
+    The distances of two fingerprints to the same reference differ by no more than the two from each
+    other. So a pair is discarded as soon as its distances to some reference are further apart, and
+    only the others are compared bit by bit."""
+    table = [np.bitwise_count(bits ^ np.uint64(r)).astype(np.int8) for r in REFERENCES]
+    first = np.arange(len(bits))
+    end = np.repeat(ends, np.diff(ends, prepend=0))
+    a, b = [first[:0]], [first[:0]]
+    for step in count(1):
+        first = first[first + step < end[first]]
+        if not len(first):
+            return np.concatenate(a), np.concatenate(b)
+        left = first
+        for distance in table:
+            left = left[np.abs(distance[left] - distance[left + step]) <= MOST]
+        left = left[np.bitwise_count(bits[left] ^ bits[left + step]) <= MOST]
+        a.append(left)
+        b.append(left + step)
+
+
+def signed(bits: int) -> int:
+    return np.uint64(bits).astype(np.int64).item()
+
+
+def pairs_of_segments(width: int) -> list[int]:
+    """Masks that cover two of the segments of ``width`` bits."""
+    segments = [((1 << width) - 1) << at for at in range(0, 64, width)]
+    return [signed(a | b) for a, b in combinations(segments, 2)]
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` whose connected components are those of all pairs of the distinct ``bits``
-    in ``prints`` that differ in at most two bits.
-
-    Each fingerprint has a table of distances to the references, by segments of 16 bits. Two
-    differing bits leave two of the four segments alone, and there no coordinate differs. So a
-    fingerprint that shares its coordinates in no two segments with another is done. The rest is
-    verified without listing pairs: fingerprints within two bits have a value in common that is
-    at most one bit from each, and at most 65 fingerprints are that near to any value. All that
-    meet at a value are linked to the smallest, however many near copies there are."""
-    tables = prints.select("bits", *(segment_distances(F.col("bits"), s).alias(f"s{s}") for s in range(4)))
-    rows = tables.select("bits", F.explode(F.array(*(
-        F.struct(F.lit(i).alias("pair"), F.col(f"s{a}").alias("x"), F.col(f"s{b}").alias("y"))
-        for i, (a, b) in enumerate(combinations(range(4), 2))))).alias("at"))
-    near = rows.groupBy("at").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high").select("at")
-    left = rows.join(near, "at", "left_semi").select("bits").distinct()
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(np.uint64(1 << i).astype(np.int64).item()) for i in range(64)))
-    meeting = left.select("bits", F.explode(flips).alias("flip")).select("bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("value"))
-    met = meeting.groupBy("value").agg(F.collect_set("bits").alias("all")).where("size(all) > 1")
-    return met.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a <> b").distinct()
+    in ``prints`` that differ in at most MOST (two) bits.
+
+    Two differing bits lie in at most two of four segments, so such fingerprints agree in the rest and
+    meet in a group of those that do. A group of more than GROUP is split in the same way by
+    segments of four bits, which leaves eight bits open and thus 256 fingerprints at most. Pairs are
+    compared within these small groups, and only as many links leave a task as connect the same
+    fingerprints."""
+    def group(opened: Column) -> Column:
+        return F.struct(opened.alias("open"), F.col("bits").bitwiseAND(F.bitwise_not(opened)).alias("rest")).alias("at")
+
+    rows = prints.select("bits", F.explode(F.array(*map(F.lit, pairs_of_segments(16)))).alias("open")).select("bits", group(F.col("open")))
+    sizes = rows.groupBy("at").agg(F.count("*").alias("size")).where("size > 1")
+    rows = written(rows.join(sizes, "at"), "meetings")
+    fine = F.filter(F.array(*map(F.lit, pairs_of_segments(4))), lambda m: m.bitwiseAND(F.bitwise_not(F.col("at.open"))) == 0)
+    split = rows.where(F.col("size") > GROUP).select("bits", F.explode(fine).alias("open")).select("bits", group(F.col("open")))
+    groups = rows.where(F.col("size") <= GROUP).select("bits", "at").union(split).groupBy("at").agg(
+        F.collect_set("bits").alias("all")).where("size(all) > 1").select("all")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, GROUPS):
+                every = batch.column("all").slice(start, GROUPS)
+                bits = every.flatten().to_numpy()
+                root = roots(len(bits), *near_pairs(bits.view(np.uint64), np.cumsum(every.value_lengths().to_numpy())))
+                moved = np.flatnonzero(root != np.arange(len(bits)))
+                yield pa.RecordBatch.from_arrays([pa.array(bits[root[moved]]), pa.array(bits[moved])], ["a", "b"])
+
+    return groups.mapInArrow(compare, "a long, b long").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:

@@ -7,10 +7,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from dwforge.llm import pii, repeats, repetition, simhash
+from dwforge.llm.vectors import roots
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, fingerprint string, spans int"
@@ -49,8 +51,6 @@ def test_repetition(spark):
 
 
 def test_longest_repeats():
-    import numpy as np
-
     rng = random.Random(2)
     for _ in range(200):
         symbols = [rng.randint(0, 2) for _ in range(rng.randint(0, 25))]
@@ -88,6 +88,24 @@ def test_fingerprints_and_groups(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_links_of_many_close_fingerprints(spark):
+    """Groups with far more fingerprints than are compared at once, beside isolated ones."""
+    rng = random.Random(8)
+    prints = {rng.getrandbits(64) for _ in range(300)}
+    for changes, size in ((2, 700), (5, 700)):
+        centre = rng.getrandbits(64)
+        prints |= {centre ^ sum(1 << b for b in rng.sample(range(24), rng.randint(0, changes))) for _ in range(size)}
+    prints = np.array(sorted(prints), np.uint64)
+    near = np.bitwise_count(prints[:, None] ^ prints) <= 2
+    a, b = np.nonzero(near)
+    want = roots(len(prints), a, b)
+    rows = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "bits long")
+    links = [tuple(int(x) % 2**64 for x in r) for r in simhash.fingerprint_links(rows).collect()]
+    place = {int(p): i for i, p in enumerate(prints)}
+    a, b = np.array([[place[x] for x in link] for link in links]).T
+    assert (roots(len(prints), a, b) == want).all() and len(set(want)) > 300
+
+
 @pytest.mark.parametrize("group", [repeats.GROUP, 2])
 def test_repeated_passages(spark, group, monkeypatch):
     monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (group,))
