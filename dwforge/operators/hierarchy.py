@@ -1,10 +1,10 @@
 """Walking a management hierarchy (each person names at most one manager).
 
-The walk from every person advances one step per iteration for all walks at once: the frontier
-is joined to the people table on the current code. A walk stops at a NULL manager, at a code that
-names nobody (broken) or at a code already on its path (a cycle). Each iteration's frontier is
-checkpointed so the plan does not grow with the depth; the number of iterations is the depth of
-the hierarchy, not the number of people.
+Each person holds the known part of the path to the top. In each round, every unfinished path is
+extended by the path that its last manager holds, so paths double and the number of rounds is the
+logarithm of the hierarchy's depth. A walk stops at a NULL manager, at a code that names nobody
+(broken) or at a code already on its path (a cycle). Each round is checkpointed, so the plan does
+not grow.
 """
 
 from __future__ import annotations
@@ -19,34 +19,25 @@ def walk_managers(people: DataFrame, code: str, manager: str) -> tuple[DataFrame
     """Return (ends, steps).
 
     ``ends``: START, DEPTH, TOP, BROKEN, CYCLE per person. ``steps``: START, ANCESTOR, STEP for every
-    manager reached (STEP 1 is the direct manager)."""
-    spark = people.sparkSession
-    checkpoint_dir(spark)
-    edges = people.select(F.col(code).alias("_cur"), F.col(manager).alias("_next")).dropDuplicates(["_cur"])
-    known = edges.select(F.col("_cur").alias("_next"), F.lit(True).alias("_exists"))
-    frontier = edges.select(F.col("_cur").alias("START"), "_cur", F.lit(0).alias("DEPTH"),
-                            F.array(F.col("_cur")).alias("_path"))
-    ends, steps = [], []
-    while True:
-        f = frontier.join(edges, "_cur").join(known, "_next", "left")
-        stop_null = F.col("_next").isNull()
-        stop_broken = F.col("_next").isNotNull() & F.col("_exists").isNull()
-        stop_cycle = F.col("_exists").isNotNull() & F.array_contains("_path", F.col("_next"))
-        f = f.withColumn("_state", F.when(stop_null, "top").when(stop_broken, "broken").when(stop_cycle, "cycle").otherwise("go"))
-        f = f.checkpoint(eager=True)
-        ends.append(f.where(F.col("_state") != "go").select(
-            "START", "DEPTH", F.col("_cur").alias("TOP"), (F.col("_state") == "broken").alias("BROKEN"),
-            (F.col("_state") == "cycle").alias("CYCLE")))
-        moving = f.where(F.col("_state") == "go")
-        steps.append(moving.select("START", F.col("_next").alias("ANCESTOR"), (F.col("DEPTH") + 1).alias("STEP")))
-        frontier = moving.select("START", F.col("_next").alias("_cur"), (F.col("DEPTH") + 1).alias("DEPTH"),
-                                 F.concat("_path", F.array(F.col("_next"))).alias("_path"))
-        if frontier.isEmpty():
-            break
-    all_ends = ends[0]
-    for e in ends[1:]:
-        all_ends = all_ends.unionByName(e)
-    all_steps = steps[0]
-    for s in steps[1:]:
-        all_steps = all_steps.unionByName(s)
-    return all_ends, all_steps
+    manager reached (STEP 1 is the direct manager). People without a code are left out."""
+    checkpoint_dir(people.sparkSession)
+    edges = people.select(F.col(code).alias("START"), F.col(manager).alias("_next")).where("START is not null").dropDuplicates(["START"])
+    known = edges.select(F.col("START").alias("_next"), F.lit(True).alias("_exists"))
+    state = (F.when(F.col("_next").isNull(), "top").when(F.col("_exists").isNull(), "broken")
+             .when(F.col("_next") == F.col("START"), "cycle").otherwise("go"))
+    walks = edges.join(known, "_next", "left").select("START", "_next", state.alias("_state")).select(
+        "START", "_state", F.when(F.col("_state") == "go", F.array("_next")).otherwise(F.array().cast(
+            f"array<{edges.schema['_next'].dataType.simpleString()}>")).alias("_path")).checkpoint()
+    while not (moving := walks.where("_state = 'go'")).isEmpty():
+        onward = walks.select(F.col("START").alias("_last"), F.col("_state").alias("_then"), F.col("_path").alias("_rest"))
+        longer = moving.withColumn("_last", F.element_at("_path", -1)).join(onward, "_last").select(
+            "START", "_then", F.concat(F.array("START"), "_path", "_rest").alias("_all"))
+        # once a code comes again, so do all after it: the distinct ones are the path up to there
+        longer = longer.withColumn("_path", F.array_distinct("_all")).select(
+            "START", F.when(F.size("_path") < F.size("_all"), "cycle").otherwise(F.col("_then")).alias("_state"),
+            F.expr("slice(_path, 2, size(_path))").alias("_path"))
+        walks = walks.where("_state <> 'go'").unionByName(longer).checkpoint()
+    ends = walks.select("START", F.size("_path").alias("DEPTH"), F.coalesce(F.try_element_at("_path", F.lit(-1)), "START").alias("TOP"),
+                        (F.col("_state") == "broken").alias("BROKEN"), (F.col("_state") == "cycle").alias("CYCLE"))
+    steps = walks.select("START", F.posexplode("_path").alias("_at", "ANCESTOR")).select("START", "ANCESTOR", (F.col("_at") + 1).alias("STEP"))
+    return ends, steps

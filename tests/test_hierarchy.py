@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dwforge.operators.hierarchy import walk_managers
 
-# code -> manager: a tree 1 <- 2 <- 3 <- 4, a broken reference 5 -> 99, a cycle 6 -> 7 -> 8 -> 6 with a tail 9 -> 6
+# code -> manager: a tree 1 <- 2 <- 3 <- 4, a broken reference 5 -> 99, a cycle 6 -> 7 -> 8 -> 6 with a tail 9 -> 6,
+# and a chain of 70 below 4 and one of 20 that leads into the cycle
 PEOPLE = {1: None, 2: 1, 3: 2, 4: 3, 5: 99, 6: 7, 7: 8, 8: 6, 9: 6, 10: 10}
+PEOPLE |= {101: 4, 201: 9, **{i: i - 1 for i in (*range(102, 171), *range(202, 221))}}
 
 
 def brute(start):
@@ -27,5 +29,5 @@ def test_walk_matches_brute_force(spark):
     ends, steps = walk_managers(df, "C", "M")
     got = {r.START: (r.DEPTH, r.TOP, r.BROKEN, r.CYCLE) for r in ends.collect()}
     assert got == {k: brute(k)[:4] for k in PEOPLE}
-    pairs = sorted((r.START, r.ANCESTOR) for r in steps.collect())
-    assert pairs == sorted((k, a) for k in PEOPLE for a in brute(k)[4][1:])
+    pairs = sorted((r.START, r.STEP, r.ANCESTOR) for r in steps.collect())
+    assert pairs == sorted((k, i, a) for k in PEOPLE for i, a in enumerate(brute(k)[4]) if i)
