@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwforge.functions.dates import parse_text_date
-from dwforge.functions.money import MONEY, line_measure_columns
+from dwforge.functions.money import MONEY, cents, line_measure_columns
 from dwforge.operators.lookup import UNKNOWN_KEY, lookup_as_of
 from dwforge.plans import sqltext as _sql
 from dwforge.plans.base import valid_feed
@@ -54,6 +54,12 @@ def fact_order_details(spark: SparkSession, src: str, site_dim: DataFrame | None
                        rep_dim: DataFrame | None = None) -> DataFrame:
     """One row per order line with header fields, keys as of the order date, date parts and
     measures. A line without header keeps its measures with NULL header fields and keys -1."""
+    return with_measures(keyed_order_lines(spark, src, site_dim, rep_dim))
+
+
+def keyed_order_lines(spark: SparkSession, src: str, site_dim: DataFrame | None = None,
+                      rep_dim: DataFrame | None = None) -> DataFrame:
+    """The order fact before ``with_measures``."""
     if site_dim is None or rep_dim is None:
         # the two dimensions are independent jobs; build them together
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -61,11 +67,24 @@ def fact_order_details(spark: SparkSession, src: str, site_dim: DataFrame | None
             rep_f = pool.submit(dim_sales_representative, spark, src) if rep_dim is None else None
             site_dim = site_f.result() if site_f is not None else site_dim
             rep_dim = rep_f.result() if rep_f is not None else rep_dim
-    return order_fact_rows(read_table(spark, src, "order_details"), keyed_headers(read_table(spark, src, "order_header"), site_dim, rep_dim))
+    return keyed_lines(read_table(spark, src, "order_details"), keyed_headers(read_table(spark, src, "order_header"), site_dim, rep_dim))
 
 
 def order_fact_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The fact rows of order lines, given the keyed headers that may be theirs."""
+    return with_measures(keyed_lines(lines, headers))
+
+
+def with_cents(lines: DataFrame, more: list[str] = ()) -> DataFrame:
+    """Order lines with their prices in cents, which take far less room in a shuffle than doubles."""
+    return lines.select("ORDER_DETAIL_CODE", "ORDER_NUMBER", "PRODUCT_NUMBER", "QUANTITY",
+                        *(cents(c).alias(c) for c in ("UNIT_COST", "UNIT_PRICE", "UNIT_SALE_PRICE")), *more)
+
+
+def keyed_lines(lines: DataFrame, headers: DataFrame, more: list[str] = ()) -> DataFrame:
+    """Order lines with the fields of their keyed headers, but without what ``with_measures`` derives.
+    Columns named in ``more`` come along."""
+    lines = with_cents(lines, [c for c in more if c in lines.columns])
     # lines without an order number match nothing; in the join they would all meet in one task
     j = lines.where(F.col("ORDER_NUMBER").isNotNull()).join(headers, "ORDER_NUMBER", "left").unionByName(
         lines.where(F.col("ORDER_NUMBER").isNull()), allowMissingColumns=True)
@@ -74,11 +93,17 @@ def order_fact_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.col("ORDER_DETAIL_CODE").alias("ORDER_CODE"), "PRODUCT_NUMBER", "RETAILER_NAME",
         F.coalesce("CUSTOMER_STORE_SK", unknown).alias("CUSTOMER_STORE_SK"),
         F.coalesce("SALES_REPRESENTATIVE_SK", unknown).alias("SALES_REPRESENTATIVE_SK"),
-        "SALES_BRANCH_CODE", "ORDER_DATE", F.dayofmonth("ORDER_DATE").alias("ORDER_DAY"),
-        F.month("ORDER_DATE").alias("ORDER_MONTH"), F.year("ORDER_DATE").alias("ORDER_YEAR"),
+        "SALES_BRANCH_CODE", "ORDER_DATE", F.year("ORDER_DATE").alias("ORDER_YEAR"),
         F.coalesce("ORDER_METHOD_CODE", unknown).alias("ORDER_METHOD_CODE"),
-        "QUANTITY", *line_measure_columns(),
-    ).select(*ORDER_FACT_COLUMNS)
+        "QUANTITY", "UNIT_COST", "UNIT_PRICE", "UNIT_SALE_PRICE", "ORDER_NUMBER", *more)
+
+
+def with_measures(keyed: DataFrame) -> DataFrame:
+    """The order fact's rows from ``keyed_lines``. All that is added follows from the row itself, so it is
+    best done after the rows have been moved."""
+    given = [c for c in ORDER_FACT_COLUMNS if c in keyed.columns and not c.startswith("UNIT_")]
+    return keyed.select(*given, F.dayofmonth("ORDER_DATE").alias("ORDER_DAY"), F.month("ORDER_DATE").alias("ORDER_MONTH"),
+                        *line_measure_columns()).select(*ORDER_FACT_COLUMNS)
 
 
 def fact_returned_item(spark: SparkSession, src: str, order_fact: DataFrame | None = None) -> DataFrame:
@@ -86,13 +111,12 @@ def fact_returned_item(spark: SparkSession, src: str, order_fact: DataFrame | No
     the product image and the return date's parts. Unknown lines give NULL measures and keys -1."""
     of = order_fact if order_fact is not None else fact_order_details(spark, src)
     of = of.select(F.col("ORDER_CODE").alias("ORDER_DETAIL_CODE"), "PRODUCT_NUMBER", "QUANTITY", "UNIT_COST", "UNIT_PRICE",
-                   "UNIT_SALE_PRICE", "MARGIN", "DISCOUNT", "PROFIT", "TURNOVER", "CUSTOMER_STORE_SK",
-                   "SALES_REPRESENTATIVE_SK", "ORDER_METHOD_CODE")
+                   "UNIT_SALE_PRICE", "CUSTOMER_STORE_SK", "SALES_REPRESENTATIVE_SK", "ORDER_METHOD_CODE")
     r = read_table(spark, src, "returned_item").select(
         "RETURN_CODE", parse_text_date("RETURN_DATE").alias("RETURN_DATE"), "ORDER_DETAIL_CODE", "RETURN_REASON_CODE",
         "RETURN_QUANTITY")
     img = read_table(spark, src, "product").select("PRODUCT_NUMBER", "PRODUCT_IMAGE")
-    # only returned lines are needed: a semi join (its small side broadcastable) cuts the order
+    # measures follow from a line's prices, so they are derived after the joins; only returned lines are needed: a semi join (its small side broadcastable) cuts the order
     # fact down before the left join from the returns, which cannot broadcast the returns side
     returned = r.select("ORDER_DETAIL_CODE").where(F.col("ORDER_DETAIL_CODE").isNotNull()).distinct()
     of = of.join(returned, "ORDER_DETAIL_CODE", "left_semi")
@@ -102,7 +126,7 @@ def fact_returned_item(spark: SparkSession, src: str, order_fact: DataFrame | No
         "RETURN_CODE", "RETURN_DATE", F.dayofmonth("RETURN_DATE").alias("RETURN_DAY"),
         F.month("RETURN_DATE").alias("RETURN_MONTH"), F.year("RETURN_DATE").alias("RETURN_YEAR"),
         F.coalesce("RETURN_REASON_CODE", unknown).alias("RETURN_REASON_CODE"), "RETURN_QUANTITY", "PRODUCT_IMAGE",
-        "QUANTITY", "MARGIN", "DISCOUNT", "PROFIT", "TURNOVER", "UNIT_COST", "UNIT_SALE_PRICE", "UNIT_PRICE",
+        "QUANTITY", *line_measure_columns(),
         F.coalesce("CUSTOMER_STORE_SK", unknown).alias("CUSTOMER_STORE_SK"),
         F.coalesce("ORDER_METHOD_CODE", unknown).alias("ORDER_METHOD_CODE"),
         F.coalesce("SALES_REPRESENTATIVE_SK", unknown).alias("SALES_REPRESENTATIVE_SK"), "PRODUCT_NUMBER",

@@ -1,10 +1,10 @@
 """Adding newly arrived orders to the published order fact.
 
-The fact is partitioned by order year. A delivery rewrites only the years that its rows belong to and
-publishes them together with the untouched years' folders, so its cost follows the delivery and
-those years, not the whole history. Lines may arrive before their order: they get a fact row
-without header fields in the partition without a year, and are kept, as delivered, in a table of waiting
-lines. When the order arrives, the line moves to its year.
+The fact is partitioned by order year. A delivery adds a folder to each year that its rows belong to and
+publishes them together with the folders already there, so its cost follows the delivery, not the
+history. A year with many folders is written anew as one. Lines may arrive before their order: they get a fact row
+without header fields in the partition without a year, and are kept in a table of waiting
+lines with their prices in cents. When the order arrives, the line moves to its year.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dwforge.operators.publish import NULL_PARTITION, VersionedStore
-from dwforge.plans.facts import ORDER_FACT_COLUMNS, keyed_headers, order_fact_rows
+from dwforge.operators.publish import NULL_PARTITION, VersionedStore, folders
+from dwforge.plans.facts import ORDER_FACT_COLUMNS, keyed_headers, keyed_lines, with_cents, with_measures
 
 FACT, WAITING, GROUP = "order_details", "waiting_order_lines", "order_fact"
+#: A year with so many folders is written anew when rows are added to it.
+MOST_FOLDERS = 16
 
 
 def headers_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -39,47 +41,49 @@ def add_orders(store: VersionedStore, lines: DataFrame, headers: DataFrame, know
     current = store.current(before)
     fact, waiting = store.read(FACT, current), store.read(WAITING, current)
     run = store.new_run()
-    lines = lines.dropDuplicates(["ORDER_DETAIL_CODE"])
-    old = {} if fact is None else dict(before.tables[FACT]["parts"])
+    old = {} if fact is None else {name: folders({name: place}) for name, place in before.tables[FACT]["parts"].items() if name}
+    lines = with_cents(lines)
+    waiting = lines.limit(0) if waiting is None else with_cents(waiting)
+    orders = headers.select("ORDER_NUMBER").distinct()
+    moved = waiting.join(orders, "ORDER_NUMBER", "left_semi")
     arrived = known_headers.unionByName(headers).dropDuplicates(["ORDER_NUMBER"])
+    keyed = store.load(store.write(keyed_headers(headers_of(lines.unionByName(moved), arrived), site_dim, rep_dim), "delivered_orders", run))
 
-    fresh = store.load(store.write(order_fact_rows(lines, keyed_headers(headers_of(lines, arrived), site_dim, rep_dim)), "delivered_lines", run))
-    if waiting is not None:
-        found = waiting.join(headers.select("ORDER_NUMBER").distinct(), "ORDER_NUMBER", "left_semi")
-        moved = store.load(store.write(order_fact_rows(found, keyed_headers(headers_of(found, headers.dropDuplicates(["ORDER_NUMBER"])), site_dim, rep_dim)),
-                                       "moved_lines", run))
-    else:
-        moved = fresh.limit(0)
-
-    def partition(year: int | None) -> str:
-        return f"ORDER_YEAR={NULL_PARTITION if year is None else year}"
-
-    def years(rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong to: a handful, whatever the number of rows."""
-        return {partition(r[0]) for r in rows.select("ORDER_YEAR").distinct().collect()}
+    def years(dates: DataFrame) -> set[str]:
+        """The partitions that the dates belong to: a handful, whatever the number of rows."""
+        found = dates.select(F.year("ORDER_DATE")).distinct().collect()
+        return {f"ORDER_YEAR={NULL_PARTITION if r[0] is None else r[0]}" for r in found}
 
     def stored(names: set[str]) -> DataFrame | None:
-        paths = [old[name] for name in sorted(names) if name in old]
+        paths = [path for name in sorted(names) for path in old.get(name, [])]
         return store.load(paths) if paths else None
 
     # a line that was delivered before is in its year, or without one if its order hadn't come
-    seen = stored(years(fresh) | {partition(None)})
+    undated = f"ORDER_YEAR={NULL_PARTITION}"
+    fresh, seen = lines.dropDuplicates(["ORDER_DETAIL_CODE"]), stored(years(keyed) | {undated})
     if seen is not None:
-        fresh = fresh.join(seen.select("ORDER_CODE"), "ORDER_CODE", "left_anti")
-    new = store.load(store.write(fresh.unionByName(moved).select(*ORDER_FACT_COLUMNS), "new_fact_rows", run))
-    touched = years(new) | (set() if moved.isEmpty() else {partition(None)})
+        fresh = fresh.join(seen.select(F.col("ORDER_CODE").alias("ORDER_DETAIL_CODE")), "ORDER_DETAIL_CODE", "left_anti")
+    rows = keyed_lines(fresh.withColumn("WAITED", F.lit(False)).unionByName(moved.withColumn("WAITED", F.lit(True))),
+                       keyed.withColumn("ARRIVED", F.lit(True)), ["WAITED", "ARRIVED"])
+    new = store.load(store.write(rows, "new_lines", run))
+    touched = years(new)
     if not touched and fact is not None:
         store.discard_unpublished()
         return fact
-    kept = stored(touched)
-    rows = new if kept is None else kept.join(moved.select("ORDER_CODE"), "ORDER_CODE", "left_anti").select(*ORDER_FACT_COLUMNS).unionByName(new)
-    path = store.write(rows, FACT, run, ["ORDER_YEAR"])
-    parts = {name: place for name, place in old.items() if name not in touched} | store.parts(path)
 
-    late = lines.where(F.col("ORDER_NUMBER").isNotNull()).join(arrived.select("ORDER_NUMBER"), "ORDER_NUMBER", "left_anti")
-    if waiting is not None:
-        still = waiting.join(headers.select("ORDER_NUMBER").distinct(), "ORDER_NUMBER", "left_anti")
-        late = still.unionByName(late).dropDuplicates(["ORDER_DETAIL_CODE"])
-    store.publish(GROUP, {FACT: parts or path, WAITING: store.write(late, WAITING, run)}, run, since=before)
+    left = new.where("WAITED").select("ORDER_CODE")
+    anew = {name for name in touched if len(old.get(name, [])) >= MOST_FOLDERS} | (set() if left.isEmpty() else {undated})
+    kept = stored(anew)
+    rows = new.drop("WAITED", "ARRIVED", "ORDER_NUMBER")
+    if kept is not None:
+        rows = rows.unionByName(kept.join(left, "ORDER_CODE", "left_anti").select(*rows.columns))
+    path = store.write(rows, FACT, run, ["ORDER_YEAR"], with_measures)
+    added = store.parts(path)
+    parts = {name: ([] if name in anew else old.get(name, [])) + ([added[name]] if name in added else []) for name in old | added}
+    parts = {name: place for name, place in parts.items() if place}
+
+    late = new.where("ORDER_NUMBER is not null and ARRIVED is null").withColumnRenamed("ORDER_CODE", "ORDER_DETAIL_CODE").select(*lines.columns)
+    still = waiting.join(orders, "ORDER_NUMBER", "left_anti")
+    store.publish(GROUP, {FACT: parts or path, WAITING: store.write(still.unionByName(late), WAITING, run)}, run, since=before)
     store.discard_unpublished()
     return store.read(FACT).select(*ORDER_FACT_COLUMNS)

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from dwforge.operators.publish import Superseded, VersionedStore
-from dwforge.plans.facts import keyed_headers, order_fact_rows
+from dwforge.plans import increments
+from dwforge.plans.facts import ORDER_FACT_COLUMNS, keyed_headers, keyed_lines, order_fact_rows, with_measures
 from dwforge.plans.increments import add_orders
 
 LINES = ("ORDER_DETAIL_CODE bigint, ORDER_NUMBER bigint, PRODUCT_NUMBER bigint, QUANTITY bigint, UNIT_COST double, UNIT_PRICE double, "
@@ -86,6 +87,9 @@ def test_only_touched_years_are_written(spark, dims, tmp_path):
     parts = after.tables["order_details"]["parts"]
     assert parts["ORDER_YEAR=2020"] == before["ORDER_YEAR=2020"] and parts["ORDER_YEAR=2021"] != before["ORDER_YEAR=2021"]
 
+    # rows of 2021 that were there aren't written again
+    assert before["ORDER_YEAR=2021"][0] in parts["ORDER_YEAR=2021"] and len(parts["ORDER_YEAR=2021"]) == 2
+
     again = add_orders(store, more, second, first, *dims)
     assert store.version() == after and rows(again) == rows(fact)
 
@@ -105,3 +109,29 @@ def test_any_split_gives_the_full_fact(spark, dims, tmp_path, seed):
         arrived = arrived.union(delivered)
     want = order_fact_rows(spark.createDataFrame(lines, LINES), keyed_headers(spark.createDataFrame(headers, HEADERS), *dims))
     assert rows(fact) == rows(want)
+
+
+def test_a_year_with_many_folders_is_written_as_one(spark, dims, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "MOST_FOLDERS", 2)
+    store, none = VersionedStore(spark, str(tmp_path)), spark.createDataFrame([], HEADERS)
+    orders = spark.createDataFrame([header(1, "2020-05-01")], HEADERS)
+    counts = []
+    for code in range(3):
+        fact = add_orders(store, spark.createDataFrame([line(code, 1)], LINES), orders, orders if code else none, *dims)
+        counts.append(len(store.version().tables["order_details"]["parts"]["ORDER_YEAR=2020"]))
+    assert counts == [1, 2, 1] and sorted(r.ORDER_CODE for r in fact.collect()) == [0, 1, 2]
+
+
+def test_columns_that_follow_from_others_are_made_after_rows_are_gathered(spark, dims, tmp_path):
+    store, seen = VersionedStore(spark, str(tmp_path)), []
+
+    def derive(gathered):
+        seen.append(gathered._jdf.queryExecution().analyzed().toString())
+        return with_measures(gathered)
+
+    lines, headers = spark.createDataFrame([line(1, 1)], LINES), spark.createDataFrame([header(1, "2020-05-01")], HEADERS)
+    rows_to_move = keyed_lines(lines, keyed_headers(headers, *dims))
+    assert not {"TURNOVER", "PROFIT", "MARGIN", "DISCOUNT"} & set(rows_to_move.columns)
+    written = store.load(store.write(rows_to_move, "fact", store.new_run(), ["ORDER_YEAR"], derive))
+    assert seen[0].startswith("RebalancePartitions")
+    assert rows(written.select(*ORDER_FACT_COLUMNS)) == rows(order_fact_rows(lines, keyed_headers(headers, *dims)))
