@@ -8,6 +8,8 @@ every fact has exactly as many rows as its staging table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +30,10 @@ def warehouse_store(spark: SparkSession) -> VersionedStore:
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None,
-             check=None) -> DataFrame:
+             check=None, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     store = warehouse_store(spark)
     run = store.new_run()
-    path = store.write(df, name, run, partition_by)
+    path = store.write(df, name, run, partition_by, derive)
     written = store.load(path)
     if check is not None:
         check(written)
@@ -79,8 +81,8 @@ def dim_customer_site_table(spark: SparkSession, src: str) -> DataFrame:
 
 def fact_order_details_table(spark: SparkSession, src: str) -> DataFrame:
     """Order line fact written partitioned by order year; its row count must equal order_details."""
-    f = facts.fact_order_details(spark, src)
-    out = _publish(spark, "order_details", f, ["ORDER_YEAR"], check_rows(read_table(spark, src, "order_details")))
+    f = facts.keyed_order_lines(spark, src)
+    out = _publish(spark, "order_details", f, ["ORDER_YEAR"], check_rows(read_table(spark, src, "order_details")), facts.with_measures)
     return out.select(*facts.ORDER_FACT_COLUMNS)
 
 

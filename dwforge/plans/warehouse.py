@@ -40,8 +40,8 @@ def warehouse_build(spark: SparkSession, src: str, root: str | None = None) -> D
     run = store.new_run()
     paths: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        paths[name] = store.write(df, name, run, partition_by)
+    def put(name: str, df: DataFrame, partition_by: list[str] | None = None, derive: Callable | None = None) -> DataFrame:
+        paths[name] = store.write(df, name, run, partition_by, derive)
         return store.load(paths[name])
 
     # independent tables are separate Spark jobs, submitted together from threads of the Spark
@@ -63,7 +63,7 @@ def warehouse_build(spark: SparkSession, src: str, root: str | None = None) -> D
             pool.submit(lambda: put("year", date.select("YEAR").distinct())),
         ]
         target_f = pool.submit(lambda: put("sales_target", facts.fact_sales_target(spark, src, rep), ["SALES_YEAR"]))
-        orders = put("order_details", facts.fact_order_details(spark, src, site, rep), ["ORDER_YEAR"])
+        orders = put("order_details", facts.keyed_order_lines(spark, src, site, rep), ["ORDER_YEAR"], facts.with_measures)
         returns = put("returned_item", facts.fact_returned_item(spark, src, orders), ["RETURN_YEAR"])
         target = target_f.result()
         for f in second:
