@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dwforge.operators.conform import bind_by_name
 from dwforge.operators.publish import VersionedStore
+from dwforge.sources.csv_lines import record_texts
 from dwforge.specs import TableSpec
 
 LATIN_1 = "ISO-8859-1"
@@ -25,12 +26,16 @@ def csv_records(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_l
     """Every record of a headed CSV file (or folder of files with the same header): its cells as text,
     empty ones as empty text, and in MALFORMED the record as written if its number of cells isn't the header's.
 
-    Large files are read by many tasks; ``multi_line``, for cells that hold line breaks, takes a task per
-    file. ``line_end`` tells what ends a record; otherwise any line break does, and those in cells are read
-    as line feeds."""
+    Large files are read by many tasks, also with ``multi_line``, for cells that hold line breaks. ``line_end``
+    tells what ends a record; otherwise any line break does, and those in cells are read as line feeds."""
     options = {"header": True, "encoding": encoding, "quote": '"', "escape": '"', "multiLine": multi_line, "emptyValue": "",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False} | ({"lineSep": line_end} if line_end else {})
     names = spark.read.options(**options).csv(path).columns
+    if multi_line:
+        parse = {k: str(v) for k, v in options.items() if k not in ("header", "encoding")} | {"columnNameOfCorruptRecord": MALFORMED}
+        cells = F.from_csv("text", ", ".join([*(f"_{i} string" for i in range(len(names))), f"{MALFORMED} string"]), parse)
+        rows = record_texts(spark, path, encoding, line_end).select(cells.alias("cells"))
+        return rows.select(*(F.coalesce(f"cells._{i}", F.lit("")).alias(c) for i, c in enumerate(names)), f"cells.{MALFORMED}")
     schema = StructType([StructField(c, StringType()) for c in [*names, MALFORMED]])
     # cells that a query doesn't need are read all the same, or they couldn't be counted
     rows = spark.read.schema(schema).options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED, columnPruning=False).csv(path)

@@ -8,7 +8,8 @@ import tempfile
 from dwforge.operators.publish import VersionedStore
 from dwforge.plans.staging import StagingRefresh
 from dwforge.sources.catalog import CsvFeeds
-from dwforge.sources.csv_feed import LATIN_1, csv_feed_cells, load_feed_file
+from dwforge.sources.csv_feed import LATIN_1, csv_feed_cells, csv_records, load_feed_file
+from dwforge.sources.csv_lines import record_texts
 from dwforge.specs import SPECS
 
 
@@ -51,3 +52,21 @@ def test_cells_with_line_breaks_are_kept(spark, tmp_path):
     store = VersionedStore(spark, str(tmp_path / "store"))
     assert load_feed_file(store, str(path), SPECS["sales_target"], LATIN_1, "\n") == (4, 0, 4)
     assert sorted(r.RETAILER_NAME for r in store.read("sales_target_cells").collect()) == sorted(names)
+
+
+def test_a_large_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
+    # made-up cells: records cross the ends of blocks, and a quote inside a plain cell opens nothing
+    cells = [("é,\n" * (i % 5) + str(i), '"', 'x"y', "") for i in range(300)]
+    path = tmp_path / "notes.csv"
+    path.write_bytes(("a,\"b\nb\",c,d\n" + "".join(f'"{a}","""",{c},\n' for a, _, c, _ in cells) + "1,2\n").encode("latin-1"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        texts = record_texts(spark, str(path), LATIN_1, "\n")
+        got = csv_records(spark, str(path), LATIN_1, multi_line=True, line_end="\n").collect()
+        blocks = spark.read.text(str(path)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 5 and texts.count() == 301
+    assert sorted(tuple(r)[:4] for r in got if r.MALFORMED_RECORD is None) == sorted(cells)
+    assert [r.MALFORMED_RECORD for r in got if r.MALFORMED_RECORD] == ["1,2"]
