@@ -140,7 +140,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     included. ``key`` counts key values that are NULL or repeat, ``required`` NULLs, and
     ``references T`` the rows whose value is not in table T."""
     found = [
-        checks.duplicate_or_null_keys(tables[t], [key], t).agg(F.count("*").alias("VIOLATIONS")).select(
+        checks.key_violations(tables[t], key).select(
             F.lit(t).alias("TABLE_NAME"), F.lit(key).alias("COLUMN_NAME"), F.lit("key").alias("RULE"), "VIOLATIONS")
         for t, key in KEYS.items()]
     found += [checks.null_counts(tables[t], columns, t).select("TABLE_NAME", "COLUMN_NAME", F.lit("required"), "N")

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from conftest import data_dir
+from dwforge.operators import checks
 from dwforge.operators.publish import VersionedStore
 from dwforge.plans import dimensions, warehouse
 
@@ -42,3 +43,12 @@ def test_apply_snapshot_equals_full_build(spark):
         full = dimensions.dim_customer_site(spark, src)
         key = lambda r: tuple((x is None, str(x)) for x in r)
         assert sorted(map(tuple, applied.collect()), key=key) == sorted(map(tuple, full.collect()), key=key)
+
+
+def test_key_violations_compare_values(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (2,), (None,), (None,), (3,)], "k bigint")
+    found = checks.key_violations(rows, "k")
+    assert found.first().VIOLATIONS == 2
+    assert checks.key_violations(rows.where("k in (1, 3)"), "k").first().VIOLATIONS == 0
+    # the keys are moved as numbers, not as text
+    assert "cast" not in found._jdf.queryExecution().optimizedPlan().toString()
